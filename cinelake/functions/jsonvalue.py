@@ -79,43 +79,32 @@ def as_json(v: Column) -> Column:
     return F.when(v.isNotNull(), F.to_json(v))
 
 
-def whole_number(v: Column, k: Column, accept_strings: bool = True) -> tuple[Column, Column]:
-    """Read an integer the way a lax contract does.
+def whole_number_parts(k: Column, text: Column, dbl: Column, accept_strings: bool = True) -> tuple[Column, Column]:
+    """Read an integer the way a lax contract does, from a value's kind, text and double form.
 
     Accepts JSON integers, numbers whose fraction is zero (``7.0``) and,
     optionally, strings holding an integer literal (``"7"``).  Returns the
     exact value as ``decimal(38,0)`` (null when it does not fit) and whether
-    the kind and shape were acceptable.
+    the kind and shape were acceptable.  Booleans are never numbers.
     """
-    text = as_text(v)
-    dbl = F.try_variant_get(v, "$", "double")
     is_whole_double = (k == DOUBLE) & (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(1e38))
-    ok = (
-        (k == INTEGER)
-        | ((k == DECIMAL) & text.rlike(WHOLE_NUMBER_TEXT))
-        | is_whole_double
-    )
-    exact = text.try_cast("decimal(38,0)")
-    value = F.when((k == INTEGER) | (k == DECIMAL), exact).when(
-        is_whole_double, dbl.cast("decimal(38,0)")
-    )
+    exact_kind = (k == INTEGER) | ((k == DECIMAL) & text.rlike(WHOLE_NUMBER_TEXT))
+    ok = exact_kind | is_whole_double
+    value = F.when(exact_kind, text.try_cast("decimal(38,0)")).when(is_whole_double, dbl.cast("decimal(38,0)"))
     if accept_strings:
         literal = (k == STRING) & text.rlike(INTEGER_LITERAL)
         ok = ok | literal
-        value = value.when(literal, exact)
+        value = value.when(literal, text.try_cast("decimal(38,0)"))
     return value, ok
 
 
-def exact_number(v: Column, k: Column) -> tuple[Column, Column]:
-    """Read a number exactly, from a JSON number or a numeric string.
+def exact_number_parts(k: Column, text: Column) -> tuple[Column, Column]:
+    """Read a number exactly, from a JSON number or a numeric string, given its kind and text.
 
     Returns the value as ``decimal(38,18)`` (null when it does not fit) and
     whether the kind was acceptable.  Doubles go through their shortest
     decimal text, so ``1e-1`` reads as exactly 0.1.
     """
-    text = as_text(v)
-    numeric = F.lit(False)
-    for name in NUMERIC_KINDS:
-        numeric = numeric | (k == name)
-    ok = numeric | ((k == STRING) & F.trim(text).rlike(NUMBER_LITERAL) & (F.trim(text) == text))
+    numeric = k.isin(*NUMERIC_KINDS)
+    ok = numeric | ((k == STRING) & text.rlike(NUMBER_LITERAL))
     return F.when(ok, text.try_cast("decimal(38,18)")), ok

@@ -47,7 +47,12 @@ def records_to_json(df: DataFrame, columns: list[str] | None = None) -> Column:
 
 def from_wire(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast columns read with :func:`wire_type` back to their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    out = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        # Only the values written as text change type; nested values keep their shape.
+        out.append((c.cast(f.dataType) if wire_type(f.dataType) != f.dataType else c).alias(f.name))
+    return df.select(*out)
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:

@@ -17,6 +17,7 @@ code ``malformed_json`` on the pseudo-field ``_record``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column, DataFrame
@@ -107,106 +108,146 @@ def _first(*pairs: tuple[Column, str | None]) -> Column:
     return out
 
 
-def _code(spec: Field, v: Column, k: Column, elements: Column | None = None) -> Column:
-    """First failing rule of one field value ``v`` of JSON kind ``k``, or null.
+# Validation of one field is computed in stages of named "atoms".  Each stage
+# refers to earlier atoms only through a getter that returns a column or
+# lambda-field reference, so no derived value is ever copied into a larger
+# expression.  That keeps plans small and lets the optimizer finish quickly,
+# also for the rules of list elements that run inside ``transform``.
+Getter = Callable[[str], Column]
+
+
+def _stage_inputs(spec: Field, get: Getter) -> dict[str, Column]:
+    """Kind and text of the raw value ``v``, and its double form for numeric rules."""
+    v = get("v")
+    out = {"k": J.kind(v), "t": J.as_text(v)}
+    if spec.rule in ("integer", "datetime"):
+        out["d"] = F.try_variant_get(v, "$", "double")
+    return out
 
-    ``elements`` is the per-element analysis of a ``records`` field (see
-    :func:`_element_analysis`).  ``v`` and ``k`` should be column references
-    or lambda fields: they are used several times.
-    """
-    absent = k == J.MISSING
-    is_null = k == J.NULL
-    presence: list[tuple[Column, str | None]] = []
-    if spec.required:
-        presence = [(absent, "missing"), (is_null, "null")]
-    blank = (absent | is_null, None)
 
-    if spec.rule == "integer":
-        value, ok = J.whole_number(v, k)
-        out_of_range = value.isNull() | (value < F.lit(spec.lo)) | (value > F.lit(spec.hi))
-        return _first(*presence, blank, (~ok, "type"), (out_of_range, "range"))
+def _stage_values(spec: Field, get: Getter) -> dict[str, Column]:
+    """Rule-specific atoms: the number and whether its kind is acceptable, the parsed time, the length."""
+    k, t = get("k"), get("t")
+    if spec.rule in ("integer", "datetime"):
+        n, ok = J.whole_number_parts(k, t, get("d"), accept_strings=spec.rule == "integer")
+        return {"n": n, "ok": ok}
+    if spec.rule == "decimal":
+        n, ok = J.exact_number_parts(k, t)
+        return {"n": n, "ok": ok}
     if spec.rule == "text":
-        n = F.char_length(J.as_text(v))
-        too_short = n < F.lit(spec.min_len) if spec.min_len is not None else F.lit(False)
-        too_long = n > F.lit(spec.max_len) if spec.max_len is not None else F.lit(False)
-        return _first(*presence, blank, (k != J.STRING, "type"), (too_short | too_long, "length"))
+        return {"len": F.char_length(t)}
     if spec.rule == "http_date":
-        parsed = temporal.parse_http_date(J.as_text(v))
-        return _first(*presence, blank, (k != J.STRING, "type"), (parsed.isNull(), "format"))
-    if spec.rule == "decimal":
-        value, ok = J.exact_number(v, k)
-        out_of_range = value.isNull() | (value < F.lit(spec.lo)) | (value > F.lit(spec.hi))
-        step = F.lit(10**spec.scale)
-        too_fine = (value * step) != F.floor(value * step)
-        return _first(*presence, blank, (~ok, "type"), (out_of_range, "range"), (too_fine, "scale"))
-    if spec.rule == "datetime":
-        _, whole = J.whole_number(v, k, accept_strings=False)
-        is_text = k == J.STRING
-        return _first(
-            *presence, blank, (~(whole | is_text), "type"), (_datetime_value(v, k).isNull(), "format")
-        )
+        return {"p": temporal.parse_http_date(t)}
     if spec.rule == "records":
-        assert elements is not None
-        first_bad = F.get(F.filter(elements, lambda x: x["code"].isNotNull()), 0)["code"]
-        return _first(*presence, blank, (k != J.ARRAY, "type")).otherwise(first_bad)
+        assert spec.element is not None
+        return {"e": _element_analysis(spec.element, get("v"), k)}
     raise ValueError(f"unknown rule {spec.rule!r}")
 
 
-def _datetime_value(v: Column, k: Column) -> Column:
-    number, whole = J.whole_number(v, k, accept_strings=False)
-    return F.when(whole, temporal.epoch_to_utc(number)).when(
-        k == J.STRING, temporal.parse_iso_datetime(J.as_text(v))
-    )
+def _stage_parsed(spec: Field, get: Getter) -> dict[str, Column]:
+    if spec.rule == "datetime":
+        k, t = get("k"), get("t")
+        parsed = F.when(get("ok"), temporal.epoch_to_utc(get("n"))).when(
+            k == J.STRING, temporal.parse_iso_datetime(t)
+        )
+        return {"p": parsed}
+    return {}
 
 
-def _value(spec: Field, v: Column, k: Column, elements: Column | None = None) -> Column:
+def _stage_code(spec: Field, get: Getter) -> dict[str, Column]:
+    """The first failing rule of the field, or null."""
+    k = get("k")
+    absent = k == J.MISSING
+    is_null = k == J.NULL
+    presence: list[tuple[Column, str | None]] = []
+    if spec.required:
+        presence = [(absent, "missing"), (is_null, "null")]
+    blank = (absent | is_null, None)
+
+    if spec.rule in ("integer", "decimal"):
+        n = get("n")
+        out_of_range = n.isNull() | (n < F.lit(spec.lo)) | (n > F.lit(spec.hi))
+        checks = [(~get("ok"), "type"), (out_of_range, "range")]
+        if spec.rule == "decimal":
+            step = F.lit(10**spec.scale)
+            checks.append(((n * step) != F.floor(n * step), "scale"))
+        code = _first(*presence, blank, *checks)
+    elif spec.rule == "text":
+        n = get("len")
+        too_short = n < F.lit(spec.min_len) if spec.min_len is not None else F.lit(False)
+        too_long = n > F.lit(spec.max_len) if spec.max_len is not None else F.lit(False)
+        code = _first(*presence, blank, (k != J.STRING, "type"), (too_short | too_long, "length"))
+    elif spec.rule == "http_date":
+        code = _first(*presence, blank, (k != J.STRING, "type"), (get("p").isNull(), "format"))
+    elif spec.rule == "datetime":
+        code = _first(*presence, blank, (~(get("ok") | (k == J.STRING)), "type"), (get("p").isNull(), "format"))
+    elif spec.rule == "records":
+        first_bad = F.get(F.filter(get("e"), lambda x: x["code"].isNotNull()), 0)["code"]
+        code = _first(*presence, blank, (k != J.ARRAY, "type")).otherwise(first_bad)
+    else:
+        raise ValueError(f"unknown rule {spec.rule!r}")
+    return {"c": code}
+
+
+def _typed(spec: Field, get: Getter) -> Column:
     """The typed value of a field, meaningful only when its code is null.
 
-    Conversions use ``try_cast`` so that a value that failed its rule gives
-    null instead of raising under ANSI mode.
+    ``try_cast`` gives null instead of raising under ANSI mode for values
+    that failed their rule.
     """
     target = spec.spark_type()
     if spec.rule in ("integer", "decimal"):
-        value = J.whole_number(v, k)[0] if spec.rule == "integer" else J.exact_number(v, k)[0]
-        return value.try_cast(target)
+        return get("n").try_cast(target)
     if spec.rule == "text":
-        return F.when(k == J.STRING, J.as_text(v))
-    if spec.rule == "http_date":
-        return F.when(k == J.STRING, temporal.parse_http_date(J.as_text(v)))
-    if spec.rule == "datetime":
-        return _datetime_value(v, k)
+        return F.when(get("k") == J.STRING, get("t"))
+    if spec.rule in ("http_date", "datetime"):
+        return get("p").cast(target)
     if spec.rule == "records":
-        assert elements is not None
-        return F.transform(elements, lambda x: x["value"])
+        return F.transform(get("e"), lambda x: x["value"])
     raise ValueError(f"unknown rule {spec.rule!r}")
 
 
+STAGES = (_stage_inputs, _stage_values, _stage_parsed, _stage_code)
+
+
 def _element_analysis(contract: Contract, v: Column, k: Column) -> Column:
     """Analyse each element of a JSON array against ``contract``.
 
-    Gives ``array<struct<code, value>>``: the element's first error code (``type``
-    when it is not an object, else its first failing field) and its typed
-    value.  The work is split into three chained ``transform`` calls so that
-    every intermediate value is computed once per element.
+    Gives ``array<struct<code, value>>``: the element's first error code
+    (``type`` when it is not an object, else its first failing field) and its
+    typed value.  Each stage is one ``transform`` that carries the atoms of
+    the previous ones forward in a struct.
     """
     elements = F.try_variant_get(v, "$", "array<variant>")
-    names = contract.field_names
 
-    def fields_of(e: Column) -> Column:
-        return F.struct(J.kind(e).alias("_kind"), *[J.field(e, n).alias(n) for n in names])
+    carried = ["_kind"] + [f"v_{f.name}" for f in contract.fields]
 
-    def kinds_of(x: Column) -> Column:
-        return F.struct(x["_kind"].alias("_kind"), *[x[n].alias(n) for n in names], *[J.kind(x[n]).alias("_k_" + n) for n in names])
+    def start(e: Column) -> Column:
+        return F.struct(J.kind(e).alias("_kind"), *[J.field(e, f.name).alias(f"v_{f.name}") for f in contract.fields])
 
-    def result_of(x: Column) -> Column:
+    def stage(fn, names: list[str]):
+        def step(x: Column) -> Column:
+            added = []
+            for f in contract.fields:
+                for atom, expr in fn(f, lambda a, f=f: x[f"{a}_{f.name}"]).items():
+                    added.append(expr.alias(f"{atom}_{f.name}"))
+            return F.struct(*[x[n].alias(n) for n in names], *added)
+        return step
+
+    def finish(x: Column) -> Column:
         code = F.when(x["_kind"] != J.OBJECT, F.lit("type"))
-        parts = []
-        for spec in contract.fields:
-            code = F.coalesce(code, _code(spec, x[spec.name], x["_k_" + spec.name]))
-            parts.append(_value(spec, x[spec.name], x["_k_" + spec.name]).alias(spec.name))
-        return F.struct(code.alias("code"), F.struct(*parts).alias("value"))
+        for f in contract.fields:
+            code = F.coalesce(code, x[f"c_{f.name}"])
+        value = F.struct(*[_typed(f, lambda a, f=f: x[f"{a}_{f.name}"]).alias(f.name) for f in contract.fields])
+        return F.struct(code.alias("code"), value.alias("value"))
 
-    return F.when(k == J.ARRAY, F.transform(F.transform(F.transform(elements, fields_of), kinds_of), result_of))
+    out = F.transform(elements, start)
+    for fn in STAGES:
+        added = [f"{atom}_{f.name}" for f in contract.fields for atom in fn(f, lambda a: F.lit(None)).keys()]
+        if added:
+            out = F.transform(out, stage(fn, list(carried)))
+            carried.extend(added)
+    return F.when(k == J.ARRAY, F.transform(out, finish))
 
 
 def validate(df: DataFrame, contract: Contract, text_col: str = "body") -> DataFrame:
@@ -217,59 +258,57 @@ def validate(df: DataFrame, contract: Contract, text_col: str = "body") -> DataF
     JSON text), ``unexpected`` (top-level keys outside the contract, for rows
     that parse as one JSON object; null otherwise) and ``valid``.
 
-    The rules are applied in a few chained projections (values, kinds,
-    codes, typed values) so that each intermediate expression is computed
-    once; the optimizer keeps them apart because later steps use them many
-    times.  Everything stays one narrow, code-generated stage.
+    The rules run as a few chained projections of per-field atoms; the
+    optimizer keeps them apart because later steps use them many times.
+    Everything stays one narrow, code-generated stage with no Python.
     """
     base = list(df.columns)
-    names = contract.field_names
     staged = df.withColumn("_v", J.parse(F.col(text_col)))
     staged = staged.withColumn("_obj", F.col("_v").isNotNull() & (J.kind(F.col("_v")) == J.OBJECT))
     staged = staged.select(
-        "*", *[F.when(F.col("_obj"), J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names]
+        "*", *[F.when(F.col("_obj"), J.field(F.col("_v"), f.name)).alias(f"v_{f.name}") for f in contract.fields]
     )
-    staged = staged.select("*", *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names])
-    nested = [s for s in contract.fields if s.rule == "records"]
-    if nested:
-        staged = staged.select(
-            "*",
-            *[
-                _element_analysis(s.element, F.col(f"_f_{s.name}"), F.col(f"_k_{s.name}")).alias(f"_e_{s.name}")
-                for s in nested
-            ],
-        )
 
-    def parts(spec: Field) -> tuple[Column, Column, Column | None]:
-        elements = F.col(f"_e_{spec.name}") if spec.rule == "records" else None
-        return F.col(f"_f_{spec.name}"), F.col(f"_k_{spec.name}"), elements
+    def getter(f: Field) -> Getter:
+        return lambda a: F.col(f"{a}_{f.name}")
 
-    staged = staged.select("*", *[_code(s, *parts(s)).alias(f"_c_{s.name}") for s in contract.fields])
+    for fn in STAGES:
+        added = [expr.alias(f"{atom}_{f.name}") for f in contract.fields for atom, expr in fn(f, getter(f)).items()]
+        if added:
+            staged = staged.select("*", *added)
 
     typed_cols, error_cols = [], []
-    for spec in contract.fields:
-        code = F.col(f"_c_{spec.name}")
-        typed_cols.append(F.when(code.isNull(), _value(spec, *parts(spec))).cast(spec.spark_type()).alias(spec.name))
+    for f in contract.fields:
+        get = getter(f)
+        code = get("c")
+        typed_cols.append(F.when(code.isNull(), _typed(f, get)).cast(f.spark_type()).alias(f.name))
         error_cols.append(
             F.when(
                 code.isNotNull(),
-                F.struct(F.lit(spec.name).alias("field"), code.alias("code"), J.as_json(F.col(f"_f_{spec.name}")).alias("input")),
+                F.struct(F.lit(f.name).alias("field"), code.alias("code"), J.as_json(get("v")).alias("input")),
             )
         )
     malformed = F.array(
         F.struct(F.lit(RECORD_FIELD).alias("field"), F.lit(MALFORMED).alias("code"), F.lit(None).cast("string").alias("input"))
     )
     errors = F.when(F.col("_obj"), F.array_compact(F.array(*error_cols))).otherwise(malformed)
-    declared = F.array(*[F.lit(n) for n in names])
+    declared = F.array(*[F.lit(n) for n in contract.field_names])
     unexpected = F.when(F.col("_obj"), F.array_except(F.json_object_keys(F.col(text_col)), declared))
 
-    out = staged.select(
+    staged = staged.select(
         *[F.col(c) for c in base],
         F.struct(*typed_cols).alias("record"),
         errors.cast(ERRORS_TYPE).alias("errors"),
         unexpected.alias("unexpected"),
     )
-    return out.withColumn("valid", F.size("errors") == 0)
+    # The result passes through a one-row generator.  Filters on its output
+    # (valid or not) then stay above it instead of being pushed down and
+    # inlined into the rule expressions, which would compute every rule twice
+    # and blow up the plan.
+    result = F.struct(
+        F.col("record"), F.col("errors"), F.col("unexpected"), (F.size("errors") == 0).alias("valid")
+    )
+    return staged.select(*[F.col(c) for c in base], F.inline_outer(F.array(result)))
 
 
 def valid_records(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
