@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import session
-from cinelake.operators import audit
+from cinelake.operators import audit, browse
+from cinelake.plans import api_source as api
 from cinelake.plans import feeds as feeds_mod
 from cinelake.plans import gold, ingest, run, star
 from cinelake.plans.records import CONTRACTS
@@ -266,3 +267,106 @@ def drift_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_usable_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return audit.latest_usable_snapshot(_manifests(spark, folder))
+
+
+# The API's source tables and the reads it serves.
+
+# The movie the single-movie reads ask for when no id is given.
+DEFAULT_MOVIE_ID = 7
+
+
+def csv_stage_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie CSV source staged: seven used columns, typed, rows that fail to parse dropped."""
+    return api.stage_movies(read_table(spark, folder, "movie_metadata"))
+
+
+def source_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return api.source_movies(csv_stage_scan(spark, folder))
+
+
+def source_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return api.source_ratings(read_table(spark, folder, "rating_log"))
+
+
+def genre_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return api.genre_catalog(source_movies(spark, folder))
+
+
+def movie_lookup(spark: SparkSession, folder: str, movie_id: int = DEFAULT_MOVIE_ID) -> DataFrame:
+    return api.movie_lookup(source_movies(spark, folder), movie_id)
+
+
+def movie_ratings(spark: SparkSession, folder: str, movie_id: int = DEFAULT_MOVIE_ID,
+                  limit: int | None = None, offset: int | None = None) -> DataFrame:
+    return api.movie_ratings(source_ratings(spark, folder), movie_id, browse.PageRequest.clamp(limit, offset))
+
+
+def ordered_page_genres(spark: SparkSession, folder: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    return api.page_genres(genre_catalog(spark, folder), browse.PageRequest.clamp(limit, offset))
+
+
+def ordered_page_movies(spark: SparkSession, folder: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    return api.page_movies(source_movies(spark, folder), browse.PageRequest.clamp(limit, offset))
+
+
+def ordered_page_ratings(spark: SparkSession, folder: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    return api.page_ratings(source_ratings(spark, folder), browse.PageRequest.clamp(limit, offset))
+
+
+def page_envelope(spark: SparkSession, folder: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    """Paging metadata of one request for each collection."""
+    req = browse.PageRequest.clamp(limit, offset)
+    movies = source_movies(spark, folder)
+    parts = [
+        browse.envelope(browse.row_count(api.genre_catalog(movies)), req, "genres"),
+        browse.envelope(browse.row_count(movies), req, "movies"),
+        browse.envelope(browse.row_count(source_ratings(spark, folder)), req, "ratings"),
+    ]
+    return feeds_mod.union_all(parts)
+
+
+def paged_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole rating collection cut into pages of 2,000 in its total order."""
+    session.checkpoint_dir(spark)
+    return browse.cut_into_pages(source_ratings(spark, folder), api.rating_order())
+
+
+INPUT_TABLES = [
+    "genre_feed",
+    "movie_feed",
+    "rating_feed",
+    "movie_metadata",
+    "rating_log",
+    "warehouse_genres",
+    "warehouse_movies",
+    "warehouse_movie_genres",
+    "warehouse_ratings",
+    "run_manifests",
+]
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every input table, repeated rows counted (Parquet footers answer the counts)."""
+    parts = [
+        read_table(spark, folder, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        for t in INPUT_TABLES
+    ]
+    return feeds_mod.union_all(parts)
+
+
+def _prepared_root(spark: SparkSession, folder: str) -> str:
+    root = session.workspace(spark, "source")
+    api.prepare(spark, root, read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "rating_log"))
+    return root
+
+
+def source_prepare(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare the three source tables in a fresh workspace (a second call there skips the work)."""
+    root = session.workspace(spark, "source")
+    api.prepare(spark, root, read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "rating_log"))
+    return api.prepare(spark, root, read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "rating_log"))
+
+
+def source_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Readiness of the source tables after preparing them from the folder's CSV exports."""
+    return api.readiness(spark, _prepared_root(spark, folder))
