@@ -17,7 +17,7 @@ from cinelake.plans import feeds as feeds_mod
 from cinelake.plans import gold, ingest, run, star
 from cinelake.plans.records import CONTRACTS
 from cinelake.sinks import lake as L
-from cinelake.sources.tables import read_table
+from cinelake.sources.tables import read_table, table_glob
 
 
 def _feeds(spark: SparkSession, folder: str) -> feeds_mod.Feeds:
@@ -370,3 +370,37 @@ def source_prepare(spark: SparkSession, folder: str) -> DataFrame:
 def source_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Readiness of the source tables after preparing them from the folder's CSV exports."""
     return api.readiness(spark, _prepared_root(spark, folder))
+
+
+# The star kept current from collections read as streams.
+
+
+def ingest_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the rating feed as a stream; the bronze rows after the whole stream."""
+    from cinelake.streaming import jobs
+
+    session.prepare(spark)
+    root = session.workspace(spark, "ratings-stream")
+    return jobs.ingest_ratings_stream(spark, table_glob(folder, "rating_feed"), root)
+
+
+def dim_movie_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie dimension kept current from the movie feed read as a stream."""
+    from cinelake.streaming import jobs
+
+    session.prepare(spark)
+    root = session.workspace(spark, "movies-stream")
+    kept = jobs.dim_movie_stream(spark, table_glob(folder, "movie_feed"), root)
+    return star.dim_movie(kept.current())
+
+
+def fact_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating fact kept current from the rating feed read as a stream, against this run's movies."""
+    from cinelake.streaming import jobs
+
+    session.prepare(spark)
+    root = session.workspace(spark, "fact-stream")
+    movies_path = f"{root}/dim_movie"
+    dim_movie(spark, folder).write.parquet(movies_path)
+    movies = spark.read.schema(star.DIM_MOVIE).parquet(movies_path)
+    return jobs.fact_rating_stream(spark, table_glob(folder, "rating_feed"), movies, root).current()

@@ -26,3 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob naming exactly ``<folder>/<name>.parquet``, which a file stream source accepts.
+
+    Stream sources watch a folder or a glob, not a single file; the glob
+    also matches a folder of that name, as a growing table would be.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
