@@ -62,3 +62,31 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the lake root for one self-contained job run."""
     run_id, _ = new_run_id()
     return f"{lake_root(spark)}/{purpose}/{run_id}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (the REST source, the file check of the
+    tolerant scan) need it; a deployment that installs the package on every
+    node does not, and the extra copy is harmless there.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cinelake-code-"), "cinelake.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, names in os.walk(package_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -66,6 +66,10 @@ def read_ndjson_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
 
     import pandas as pd
 
+    from cinelake import session
+
+    session.ship_package(spark)
+
     paths = matching_files(spark, folder, suffix)
     if not paths:
         return spark.createDataFrame([], schema), spark.createDataFrame([], "path string, error string")

@@ -1,0 +1 @@
+"""Streaming ingest and the star kept current from streams."""
