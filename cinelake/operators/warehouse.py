@@ -51,11 +51,12 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataF
 
 
 def merge_counts(target: DataFrame, batch: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """rows_before, rows_inserted (batch keys new to the target) and rows_updated (batch keys already there)."""
-    keys = batch.select(*spec.key).distinct()
-    known = keys.join(target.select(*spec.key).distinct(), list(spec.key), "left_semi")
+    """rows_before, rows_inserted (batch keys new to the target), rows_updated (batch keys already there)
+    and repeated_keys (batch keys held by more than one batch row, which refuse the merge), in one job."""
+    per_key = batch.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
+    known = per_key.join(target.select(*spec.key).distinct(), list(spec.key), "left_semi")
     row = (
-        keys.agg(F.count(F.lit(1)).alias("batch_keys"))
+        per_key.agg(F.count(F.lit(1)).alias("batch_keys"), F.count_if(F.col("_n") > 1).alias("repeated_keys"))
         .crossJoin(known.agg(F.count(F.lit(1)).alias("known_keys")))
         .crossJoin(target.agg(F.count(F.lit(1)).alias("before")))
         .first()
@@ -65,6 +66,7 @@ def merge_counts(target: DataFrame, batch: DataFrame, spec: TableSpec) -> dict[s
         "rows_before": int(row["before"]),
         "rows_inserted": int(row["batch_keys"] - row["known_keys"]),
         "rows_updated": 0 if all_key else int(row["known_keys"]),
+        "repeated_keys": 0 if all_key else int(row["repeated_keys"]),
     }
 
 

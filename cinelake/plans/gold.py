@@ -74,15 +74,20 @@ def warehouse(spark: SparkSession, root: str, initial: dict[str, str] | None = N
     return W.Warehouse(spark, root, SPECS, initial)
 
 
-def merged_tables(current: dict[str, DataFrame], batches: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], list[str]]:
+def merged_tables(current: dict[str, DataFrame], batches: dict[str, DataFrame],
+                  repeated: dict[str, bool] | None = None) -> tuple[dict[str, DataFrame], list[str]]:
     """Each warehouse table merged with its batch, and the tables whose batch repeats a key.
 
     A batch that repeats a key is refused: that table stays as it is.
+    ``repeated`` may give the answer per table when it is already known.
     """
     out, refused = {}, []
     for spec in SPECS:
         batch = batches[BATCH_OF[spec.name]]
-        if W.has_duplicate_keys(batch, spec.key):
+        dup = repeated[spec.name] if repeated is not None else (
+            len(spec.key) < len(spec.columns) and W.has_duplicate_keys(batch, spec.key)
+        )
+        if dup:
             refused.append(spec.name)
             out[spec.name] = current[spec.name]
         else:
@@ -125,7 +130,7 @@ def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) ->
     """
     current = wh.tables()
     counts = {s.name: W.merge_counts(current[s.name], batches[BATCH_OF[s.name]], s) for s in SPECS}
-    merged, refused = merged_tables(current, batches)
+    merged, refused = merged_tables(current, batches, {n: c["repeated_keys"] > 0 for n, c in counts.items()})
     staged = wh.stage(merged)
     staged_tables = {n: spark.read.parquet(p) for n, p in staged.items()}
     reports = check_reports(staged_tables)

@@ -72,21 +72,23 @@ def ingest(spark: SparkSession, feed: DataFrame, contract: Contract, lake: L.Lak
     checked = None
     try:
         checked = star.validated(spread(feed), contract).persist(StorageLevel.MEMORY_AND_DISK)
-        valid = star.valid_rows(checked)
-        lines = bronze_lines(valid)
-        stats = (
-            checked.select("valid")
-            .agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"))
-            .first()
-        )
-        avg_line = lines.agg(F.avg(F.octet_length("line")).alias("b")).first()["b"] or 0.0
+        lines = bronze_lines(star.valid_rows(checked))
+        bad = quarantine_lines(checked.filter(~F.col("valid")))
+        # One pass over the persisted frame gives both counts and both mean line sizes.
+        flat = checked.select("valid", "seq", "body", "record.*")
+        line = serialize.records_to_json(flat, ["seq"] + contract.field_names)
+        sized = flat.select("valid", "body", F.when(F.col("valid"), F.octet_length(line)).alias("_b"))
+        stats = sized.agg(
+            F.count_if("valid").alias("valid"),
+            F.count_if(~F.col("valid")).alias("invalid"),
+            F.avg("_b").alias("avg_valid"),
+            F.avg(F.when(~F.col("valid"), F.octet_length("body") + F.lit(256))).alias("avg_invalid"),
+        ).first()
         unexpected = [r["field"] for r in star.drift_rows(checked).select("field").distinct().collect()]
         n_valid, n_invalid = int(stats["valid"]), int(stats["invalid"])
 
-        L.write_ndjson(spark, lines, bronze, lake.staging(run, f"bronze-{dataset}"), n_valid, avg_line, part_bytes)
-        bad = quarantine_lines(checked.filter(~F.col("valid")))
-        avg_bad = bad.agg(F.avg(F.octet_length("line")).alias("b")).first()["b"] or 0.0
-        L.write_ndjson(spark, bad, quarantine, lake.staging(run, f"quarantine-{dataset}"), n_invalid, avg_bad, part_bytes)
+        L.write_ndjson(spark, lines, bronze, lake.staging(run, f"bronze-{dataset}"), n_valid, stats["avg_valid"] or 0.0, part_bytes)
+        L.write_ndjson(spark, bad, quarantine, lake.staging(run, f"quarantine-{dataset}"), n_invalid, stats["avg_invalid"] or 0.0, part_bytes)
 
         status = "success" if n_invalid == 0 else "partial"
         L.write_manifest(spark, lake, run, dataset, contract.endpoint, status, n_valid, n_invalid, unexpected,
