@@ -1,16 +1,14 @@
 """Collections read as streams, and micro-batch merges that survive restarts.
 
 A feed folder (``seq``, ``fetched_at``, ``body`` Parquet files) is read with
-``readStream``; new files become new micro-batches.  Each ``foreachBatch``
-merge commits a new table version together with the id of the batch it
-applied, so a batch replayed after a restart is recognised and skipped:
-every record is applied exactly once.  Progress is kept in the query's
-checkpoint folder.
+``readStream``; new files become new micro-batches.  Outputs are written per
+batch id, so a batch replayed after a restart replaces its own output and
+every record counts once.  Progress and aggregation state are kept in the
+query's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,48 +33,42 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-class BatchTable:
-    """A Parquet table whose versions are committed by micro-batch id.
+class ChangeLog:
+    """Rows changed by each micro-batch, appended under ``batch=<id>`` folders and resolved on read.
 
-    ``apply(batch_id, fn)`` reads the current version, lets ``fn`` build the
-    next one, writes it to a fresh folder and then writes the commit file
-    named by the batch id.  A batch id already committed is skipped.
+    A replayed batch rewrites only its own folder, so each change is kept
+    once.  Readers take, per key, the row of the newest batch that touched
+    it (merge on read), so no batch ever rewrites the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = key
 
-    def _commits(self) -> list[str]:
-        return [p for p, _ in files.list_files(self.spark, f"{self.root}/_commits") if p.endswith(".json")]
-
-    def last_batch(self) -> int:
-        found = self._commits()
-        return int(found[-1].rsplit("/", 1)[1].split(".")[0]) if found else -1
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
 
     def current(self) -> DataFrame:
-        found = self._commits()
-        if not found:
-            return self.spark.createDataFrame([], self.schema)
-        path = json.loads(files.read_text(self.spark, found[-1]))["path"]
-        return self.spark.read.schema(self.schema).parquet(path)
+        from pyspark.sql import functions as F
 
-    def apply(self, batch_id: int, build: Callable[[DataFrame], DataFrame]) -> bool:
-        if batch_id <= self.last_batch():
-            return False
-        nxt = build(self.current())
-        path = f"{self.root}/v={batch_id:012d}"
-        nxt.write.mode("overwrite").parquet(path)
-        files.mkdirs(self.spark, f"{self.root}/_commits")
-        files.write_text(self.spark, f"{self.root}/_commits/{batch_id:012d}.json", json.dumps({"path": path}))
-        return True
+        from cinelake.operators import refine
+
+        if not files.list_dirs(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
+        changes = self.spark.read.schema(with_batch).parquet(self.root)
+        newest = refine.first_per_key(changes, self.key, [F.col("batch").desc()])
+        return newest.select(*[f.name for f in self.schema.fields])
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -9,6 +9,10 @@ batch split:
   counts and undeclared fields are kept so the manifest covers the whole stream;
 * movie dimension: the valid record with the smallest ``seq`` per id wins;
 * rating fact: per (user, movie), the latest time, then the highest rating.
+
+The dimension and the fact are streaming aggregations whose state store
+holds the winning row per key; each micro-batch appends only the keys it
+changed to a change log, which readers resolve by newest batch.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from cinelake.plans.records import MOVIE, RATING
 from cinelake.sinks import files
 from cinelake.sinks import lake as L
 from cinelake.sources.ndjson import read_ndjson
-from cinelake.streaming.feeds import BatchTable, read_feed_stream, run_to_end
+from cinelake.streaming.feeds import ChangeLog, read_feed_stream, run_to_end
 
 STATS_SCHEMA = T.StructType(
     [
@@ -106,52 +110,55 @@ def stream_manifest(spark: SparkSession, root: str, run: L.Run) -> DataFrame:
 KEPT_MOVIE = star.valid_schema(MOVIE)
 
 
-def dim_movie_stream(spark: SparkSession, feed_path: str, root: str) -> BatchTable:
+def _quarantine_stream(spark: SparkSession, feed_path: str, contract, root: str) -> None:
+    """Quarantine the invalid records of a feed stream, one folder per micro-batch."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _quarantine(spark, star.validated(batch, contract), f"{root}/quarantine", batch_id)
+
+    run_to_end(read_feed_stream(spark, feed_path), handle, f"{root}/_checkpoint_quarantine")
+
+
+def dim_movie_stream(spark: SparkSession, feed_path: str, root: str) -> ChangeLog:
     """Keep the movie dimension current from the movie feed read as a stream.
 
-    The kept rows (with their genres, for the bridge) live in a batch table:
-    each batch's first valid record per id is merged with the kept rows and
-    the smaller ``seq`` wins, so a later record never changes a kept row.
+    A streaming aggregation keeps, per id, the minimum of (seq, record) in
+    the state store: the valid record with the smallest ``seq`` wins
+    whatever the batch split, and a later record never changes a kept row.
+    Each micro-batch appends the ids it touched to a change log; the kept
+    rows carry their genres, so the bridge follows from them.
     """
-    kept = BatchTable(spark, f"{root}/kept_movies", KEPT_MOVIE)
+    _quarantine_stream(spark, feed_path, MOVIE, root)
+    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path), MOVIE))
+    fields = [f.name for f in KEPT_MOVIE.fields]
+    best = valid.groupBy("id").agg(F.min(F.struct(*fields)).alias("_kept")).select("_kept.*")
+    log = ChangeLog(spark, f"{root}/kept_movies", KEPT_MOVIE, ["id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = star.validated(batch, MOVIE).persist()
-        try:
-            _quarantine(spark, checked, f"{root}/quarantine", batch_id)
-            fresh = star.kept_movies(star.valid_rows(checked))
-            kept.apply(batch_id, lambda cur: star.kept_movies(cur.unionByName(fresh)))
-        finally:
-            checked.unpersist()
+        log.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    run_to_end(read_feed_stream(spark, feed_path), handle, f"{root}/_checkpoint")
-    return kept
+    run_to_end(best, handle, f"{root}/_checkpoint", output_mode="update")
+    return log
 
 
-def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str) -> BatchTable:
+def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str) -> ChangeLog:
     """Keep the rating fact current from the rating feed read as a stream, against ``movies`` (this run's dimension).
 
-    Each batch's valid ratings of known movies are reduced to the latest per
-    key and merged with the fact so far; the merge keeps the latest time,
-    then the highest rating, so arrival order and batch split do not matter.
+    Valid ratings of known movies (a stream-static semi join) feed a
+    streaming aggregation that keeps, per (user, movie), the maximum of
+    (time, rating): the latest time, then the highest rating, whatever the
+    arrival order or batch split.  Each micro-batch appends the keys it
+    touched to a change log.
     """
-    fact = BatchTable(spark, f"{root}/fact_rating", star.FACT_RATING)
-    ids = movies.select("id").distinct()
+    _quarantine_stream(spark, feed_path, RATING, root)
+    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path), RATING))
+    known = refine.keep_known(valid, movies.select("id").distinct(), "movie_id", "id")
+    best = known.groupBy("user_id", "movie_id").agg(F.max(F.struct("timestamp", "rating")).alias("_kept"))
+    rows = best.select("user_id", "movie_id", F.col("_kept.rating").alias("rating"), F.col("_kept.timestamp").alias("timestamp"))
+    log = ChangeLog(spark, f"{root}/fact_rating", star.FACT_RATING, ["user_id", "movie_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = star.validated(batch, RATING).persist()
-        try:
-            _quarantine(spark, checked, f"{root}/quarantine", batch_id)
-            fresh = star.fact_rating(star.valid_rows(checked), ids)
-
-            def merge(cur: DataFrame) -> DataFrame:
-                both = cur.withColumn("seq", F.lit(0).cast("bigint")).unionByName(fresh.withColumn("seq", F.lit(0).cast("bigint")))
-                newest = [F.col("timestamp").desc(), F.col("rating").desc()]
-                return refine.conform(refine.latest_per_key(both, ["user_id", "movie_id"], newest), star.FACT_RATING)
+        log.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-            fact.apply(batch_id, merge)
-        finally:
-            checked.unpersist()
-
-    run_to_end(read_feed_stream(spark, feed_path), handle, f"{root}/_checkpoint")
-    return fact
+    run_to_end(rows, handle, f"{root}/_checkpoint", output_mode="update")
+    return log
