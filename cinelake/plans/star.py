@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.operators import contracts as C
+from cinelake.operators.contracts import Contract
 from cinelake.operators import refine
-from cinelake.plans.records import CONTRACTS, GENRE, MOVIE, RATING, Contract
 
 DIM_GENRE = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
 DIM_MOVIE = T.StructType(
@@ -198,11 +198,3 @@ def stale_rating_overwrites(fact: DataFrame, warehouse_ratings: DataFrame) -> Da
         "user_id", "movie_id", "old_rating", "old_timestamp", "new_rating", "new_timestamp"
     )
 
-
-__all__ = [
-    "CONTRACTS",
-    "GENRE",
-    "MOVIE",
-    "RATING",
-    "STAR_SCHEMAS",
-]

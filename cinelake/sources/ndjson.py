@@ -8,7 +8,6 @@ so a bronze round trip is exact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.functions import serialize
