@@ -74,17 +74,19 @@ def ingest(spark: SparkSession, feed: DataFrame, contract: Contract, lake: L.Lak
         checked = star.validated(spread(feed), contract).persist(StorageLevel.MEMORY_AND_DISK)
         lines = bronze_lines(star.valid_rows(checked))
         bad = quarantine_lines(checked.filter(~F.col("valid")))
-        # One pass over the persisted frame gives both counts and both mean line sizes.
-        flat = checked.select("valid", "seq", "body", "record.*")
+        flat = checked.select("valid", "seq", "body", "unexpected", "record.*")
         line = serialize.records_to_json(flat, ["seq"] + contract.field_names)
-        sized = flat.select("valid", "body", F.when(F.col("valid"), F.octet_length(line)).alias("_b"))
+        sized = flat.select("valid", "body", "unexpected", F.when(F.col("valid"), F.octet_length(line)).alias("_b"))
+        # One pass over the persisted frame: both counts, both mean line sizes and the
+        # undeclared fields (a set of distinct key lists, which stays small).
         stats = sized.agg(
             F.count_if("valid").alias("valid"),
             F.count_if(~F.col("valid")).alias("invalid"),
             F.avg("_b").alias("avg_valid"),
             F.avg(F.when(~F.col("valid"), F.octet_length("body") + F.lit(256))).alias("avg_invalid"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("unexpected"))))).alias("unexpected"),
         ).first()
-        unexpected = [r["field"] for r in star.drift_rows(checked).select("field").distinct().collect()]
+        unexpected = list(stats["unexpected"] or [])
         n_valid, n_invalid = int(stats["valid"]), int(stats["invalid"])
 
         L.write_ndjson(spark, lines, bronze, lake.staging(run, f"bronze-{dataset}"), n_valid, stats["avg_valid"] or 0.0, part_bytes)

@@ -32,3 +32,23 @@ def test_failed_manifest_blocks_refinement(spark, tiny):
     L.write_manifest(spark, ws.lake, r, "genres", "/genres", "failed", 0, 0, [], r.started_at)
     assert not L.usable_snapshot(spark, ws.lake, "genres", r)
     assert not L.usable_snapshot(spark, ws.lake, "movies", r)
+
+
+def test_manifest_counts_and_drift_match_the_feeds(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from cinelake.plans import feeds, star
+
+    ws = run.open_workspace(spark, session.workspace(spark, "manifest"), tiny)
+    r = run.new_run()
+    results = run.ingest_all(spark, tiny, ws, r)
+    f = feeds.load(spark, tiny)
+    for name, checked in [("genres", f.genres), ("movies", f.movies), ("ratings", f.ratings)]:
+        drift = sorted(x["field"] for x in star.drift_rows(checked).select("field").distinct().collect())
+        valid = checked.filter("valid").count()
+        invalid = checked.filter(~F.col("valid")).count()
+        res = results[name]
+        assert (res.records_valid, res.records_invalid, res.unexpected_fields) == (valid, invalid, drift)
+        assert res.status == ("success" if invalid == 0 else "partial")
+    manifests = L.read_manifests(spark, ws.lake).filter(F.col("run_id") == r.run_id).collect()
+    assert sorted(m["dataset"] for m in manifests) == ["genres", "movies", "ratings"]
