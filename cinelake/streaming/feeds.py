@@ -9,6 +9,7 @@ query's checkpoint folder.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,18 +51,52 @@ class ChangeLog:
     def append(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
 
+    def _base(self) -> tuple[str | None, int]:
+        """The newest compacted base and the last batch it includes (-1 when none)."""
+        found = [p for p, _ in files.list_files(self.spark, f"{self.root}/_base") if p.endswith(".json")]
+        if not found:
+            return None, -1
+        info = json.loads(files.read_text(self.spark, found[-1]))
+        return info["path"], int(info["upto"])
+
     def current(self) -> DataFrame:
+        """Per key, the row of the newest batch that changed it (a compacted base counts as its last batch)."""
         from pyspark.sql import functions as F
 
         from cinelake.operators import refine
 
-        if not files.list_dirs(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
+        base, upto = self._base()
         with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
-        changes = self.spark.read.schema(with_batch).parquet(self.root)
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(base).withColumn("batch", F.lit(upto).cast("bigint")))
+        if any(d.rsplit("/", 1)[1].startswith("batch=") for d in files.list_dirs(self.spark, self.root)):
+            # Partition pruning skips the batches already folded into the base.
+            later = self.spark.read.schema(with_batch).parquet(self.root).filter(F.col("batch") > upto)
+            parts.append(later.select(*with_batch.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         newest = refine.first_per_key(changes, self.key, [F.col("batch").desc()])
         return newest.select(*[f.name for f in self.schema.fields])
 
+    def compact(self) -> int:
+        """Write the resolved table as a new base covering every batch so far; returns that batch.
+
+        Readers then combine the base with later batches only, so the work of
+        a read stays bounded however long the stream runs.  Batch folders
+        stay in place; they are simply no longer read.
+        """
+        batches = [int(d.rsplit("=", 1)[1]) for d in files.list_dirs(self.spark, self.root) if d.rsplit("/", 1)[1].startswith("batch=")]
+        _, upto = self._base()
+        last = max(batches, default=-1)
+        if last <= upto:
+            return upto
+        path = f"{self.root}/_base/upto={last:012d}"
+        self.current().write.mode("errorifexists").parquet(path)
+        files.write_text(self.spark, f"{self.root}/_base/{last:012d}.json", json.dumps({"path": path, "upto": last}))
+        return last
+
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> None:

@@ -49,3 +49,24 @@ def test_ingest_stream_lands_each_record_once(spark, tiny, tmp_path):
     bronze = jobs.ingest_ratings_stream(spark, f"{feed}/*", str(tmp_path / "ingest"))
     expected = star.valid_rows(star.validated(spark.read.parquet(src), RATING))
     assert _rows(bronze) == _rows(expected)
+
+
+def test_change_log_compaction_keeps_the_current_rows(spark, tmp_path):
+    from cinelake.streaming.feeds import ChangeLog
+
+    schema = star.FACT_RATING
+    log = ChangeLog(spark, str(tmp_path / "log"), schema, ["user_id", "movie_id"])
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2020, 1, 1)
+    log.append(spark.createDataFrame([(1, 1, Decimal("1.0"), t, 0), (1, 2, Decimal("2.0"), t, 0)],
+                                     "user_id int, movie_id int, rating decimal(2,1), timestamp timestamp_ntz, batch bigint"), 0)
+    log.append(spark.createDataFrame([(1, 1, Decimal("3.0"), t, 1)],
+                                     "user_id int, movie_id int, rating decimal(2,1), timestamp timestamp_ntz, batch bigint"), 1)
+    before = _rows(log.current())
+    assert log.compact() == 1
+    assert _rows(log.current()) == before
+    log.append(spark.createDataFrame([(1, 2, Decimal("4.0"), t, 2)],
+                                     "user_id int, movie_id int, rating decimal(2,1), timestamp timestamp_ntz, batch bigint"), 2)
+    assert _rows(log.current()) == [(1, 1, Decimal("3.0"), t), (1, 2, Decimal("4.0"), t)]
