@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake import session
 from cinelake.functions import serialize
 from cinelake.operators.contracts import ERRORS_TYPE, Contract
 from cinelake.plans import star
@@ -64,13 +65,22 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def ingest(spark: SparkSession, feed: DataFrame, contract: Contract, lake: L.Lake, run: L.Run,
-           part_bytes: int = L.BRONZE_PART_BYTES) -> IngestResult:
-    """Validate ``feed`` (``seq``, ``fetched_at``, ``body``) and land it under ``run``."""
+           part_bytes: int = L.BRONZE_PART_BYTES, rereadable: bool = True) -> IngestResult:
+    """Validate ``feed`` (``seq``, ``fetched_at``, ``body``) and land it under ``run``.
+
+    A feed that reads the same on every pass (a table) is persisted, and a
+    lost block is recomputed from it.  A feed that may change between reads
+    (a REST scan) is checkpointed to the shared checkpoint folder first, so
+    bronze, quarantine and the manifest all describe one fetch.
+    """
     dataset = contract.name
     bronze = lake.snapshot("bronze", dataset, run)
     quarantine = lake.snapshot("quarantine", dataset, run)
     checked = None
     try:
+        if not rereadable:
+            session.checkpoint_dir(spark)
+            feed = feed.checkpoint(eager=True)
         checked = star.validated(spread(feed), contract).persist(StorageLevel.MEMORY_AND_DISK)
         lines = bronze_lines(star.valid_rows(checked))
         bad = quarantine_lines(checked.filter(~F.col("valid")))
