@@ -187,9 +187,10 @@ def genre_name_conflicts(genres: DataFrame, movies: DataFrame) -> DataFrame:
 
 def stale_rating_overwrites(fact: DataFrame, warehouse_ratings: DataFrame) -> DataFrame:
     """Warehouse ratings the load replaces with an older rating (batch time before warehouse time)."""
+    # The warehouse may hold exact copies of a row; each key is reported once.
     old = warehouse_ratings.select(
         "user_id", "movie_id", F.col("rating").alias("old_rating"), F.col("timestamp").alias("old_timestamp")
-    )
+    ).distinct()
     new = fact.select(
         "user_id", "movie_id", F.col("rating").alias("new_rating"), F.col("timestamp").alias("new_timestamp")
     )
