@@ -1,9 +1,9 @@
 """Ingest one collection: validate, land bronze and quarantine, and write the manifest.
 
-The validated frame is persisted once and feeds the bronze write, the
-quarantine write and the manifest counts, so all three describe the same
-records.  Only counts and the distinct undeclared field names reach the
-driver.  A failure writes a ``failed`` manifest and re-raises.
+One validating pass feeds the bronze write, the quarantine write and the
+manifest counts, so all three describe the same records.  Only counts and
+the distinct undeclared field names reach the driver.  A failure writes a
+``failed`` manifest and re-raises.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +40,23 @@ def bronze_lines(valid: DataFrame) -> DataFrame:
     return valid.select("seq", serialize.records_to_json(valid).alias("line"))
 
 
-def quarantine_lines(invalid: DataFrame) -> DataFrame:
-    """One JSON line per invalid record: endpoint, seq, retrieval time, the original text and its errors."""
-    rows = invalid.select(
-        "endpoint",
-        "seq",
-        F.col("fetched_at").alias("retrieved_at"),
-        F.col("body").alias("record"),
-        F.col("errors").alias("validation_errors"),
+def quarantine_line() -> Column:
+    """The quarantine JSON line of a validated record: endpoint, seq, retrieval time, original text, errors."""
+    return F.to_json(
+        F.struct(
+            F.col("endpoint"),
+            F.col("seq"),
+            F.col("fetched_at").alias("retrieved_at"),
+            F.col("body").alias("record"),
+            F.col("errors").alias("validation_errors"),
+        ),
+        serialize.JSON_OPTIONS,
     )
-    return rows.select("seq", F.to_json(F.struct(*rows.columns), serialize.JSON_OPTIONS).alias("line"))
+
+
+def quarantine_lines(invalid: DataFrame) -> DataFrame:
+    """One quarantine line per invalid record, with its seq."""
+    return invalid.select("seq", quarantine_line().alias("line"))
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -68,51 +74,60 @@ def ingest(spark: SparkSession, feed: DataFrame, contract: Contract, lake: L.Lak
            part_bytes: int = L.BRONZE_PART_BYTES, rereadable: bool = True) -> IngestResult:
     """Validate ``feed`` (``seq``, ``fetched_at``, ``body``) and land it under ``run``.
 
-    A feed that reads the same on every pass (a table) is persisted, and a
-    lost block is recomputed from it.  A feed that may change between reads
-    (a REST scan) is checkpointed to the shared checkpoint folder first, so
-    bronze, quarantine and the manifest all describe one fetch.
+    One validating pass writes both snapshots: each record becomes a bronze
+    or a quarantine line, and a single write partitioned by layer produces
+    both sets of parts, while an observation gathers the counts and the
+    undeclared fields for the manifest.  Nothing is cached.  Part sizes come
+    from a scan of the raw text sizes, which reads one column and parses nothing.
+
+    A feed that may change between reads (a REST scan) is checkpointed to the
+    shared checkpoint folder first (``rereadable=False``), so a retried task
+    sees the same records as the rest of the job.
     """
     dataset = contract.name
     bronze = lake.snapshot("bronze", dataset, run)
     quarantine = lake.snapshot("quarantine", dataset, run)
-    checked = None
     try:
         if not rereadable:
             session.checkpoint_dir(spark)
             feed = feed.checkpoint(eager=True)
-        checked = star.validated(spread(feed), contract).persist(StorageLevel.MEMORY_AND_DISK)
-        lines = bronze_lines(star.valid_rows(checked))
-        bad = quarantine_lines(checked.filter(~F.col("valid")))
-        flat = checked.select("valid", "seq", "body", "unexpected", "record.*")
-        line = serialize.records_to_json(flat, ["seq"] + contract.field_names)
-        sized = flat.select("valid", "body", "unexpected", F.when(F.col("valid"), F.octet_length(line)).alias("_b"))
-        # One pass over the persisted frame: both counts, both mean line sizes and the
-        # undeclared fields (a set of distinct key lists, which stays small).
-        stats = sized.agg(
+        avg_body = feed.agg(F.avg(F.octet_length("body")).alias("b")).first()["b"] or 0.0
+        checked = star.validated(spread(feed), contract)
+        flat = checked.select("valid", "seq", "fetched_at", "body", "endpoint", "errors", "unexpected", "record.*")
+        bronze_line = serialize.records_to_json(flat, ["seq"] + contract.field_names)
+        lines = flat.select(
+            F.when(F.col("valid"), F.lit("bronze")).otherwise(F.lit("quarantine")).alias("_layer"),
+            F.when(F.col("valid"), bronze_line).otherwise(quarantine_line()).alias("line"),
+            "valid",
+            "unexpected",
+        )
+        stats = Observation(f"ingest-{dataset}")
+        observed = lines.observe(
+            stats,
             F.count_if("valid").alias("valid"),
             F.count_if(~F.col("valid")).alias("invalid"),
-            F.avg("_b").alias("avg_valid"),
-            F.avg(F.when(~F.col("valid"), F.octet_length("body") + F.lit(256))).alias("avg_invalid"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("unexpected"))))).alias("unexpected"),
-        ).first()
-        unexpected = list(stats["unexpected"] or [])
-        n_valid, n_invalid = int(stats["valid"]), int(stats["invalid"])
-
-        L.write_ndjson(spark, lines, bronze, lake.staging(run, f"bronze-{dataset}"), n_valid, stats["avg_valid"] or 0.0, part_bytes)
-        L.write_ndjson(spark, bad, quarantine, lake.staging(run, f"quarantine-{dataset}"), n_invalid, stats["avg_invalid"] or 0.0, part_bytes)
-
+            # Distinct key lists, then distinct keys: small whatever the number of records.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort(F.coalesce("unexpected", F.array().cast("array<string>"))))))).alias("unexpected"),
+        )
+        L.write_layers(
+            spark,
+            observed.select("_layer", "line"),
+            {"bronze": bronze, "quarantine": quarantine},
+            lake.staging(run, f"ingest-{dataset}"),
+            avg_body + 64.0,
+            part_bytes,
+        )
+        metrics = stats.get
+        n_valid, n_invalid = int(metrics["valid"]), int(metrics["invalid"])
+        unexpected = sorted(metrics["unexpected"] or [])
         status = "success" if n_invalid == 0 else "partial"
         L.write_manifest(spark, lake, run, dataset, contract.endpoint, status, n_valid, n_invalid, unexpected,
                          _dt.datetime.now(_dt.timezone.utc))
-        return IngestResult(dataset, status, n_valid, n_invalid, sorted(unexpected), bronze, quarantine)
+        return IngestResult(dataset, status, n_valid, n_invalid, unexpected, bronze, quarantine)
     except Exception:
         L.write_manifest(spark, lake, run, dataset, contract.endpoint, "failed", 0, 0, [],
                          _dt.datetime.now(_dt.timezone.utc))
         raise
-    finally:
-        if checked is not None:
-            checked.unpersist()
 
 
 def read_bronze(spark: SparkSession, lake: L.Lake, contract: Contract, run: L.Run) -> DataFrame:

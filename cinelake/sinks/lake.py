@@ -114,6 +114,37 @@ def write_ndjson(spark: SparkSession, lines: DataFrame, target: str, staging: st
     return published
 
 
+def write_layers(spark: SparkSession, lines: DataFrame, targets: dict[str, str], staging: str, avg_bytes: float,
+                 part_bytes: int = BRONZE_PART_BYTES) -> dict[str, list[str]]:
+    """Write ``line`` text split by the ``_layer`` column in one job, then move each layer's parts to its target.
+
+    Parts are gzip files of about ``part_bytes`` uncompressed text (bounded
+    through ``maxRecordsPerFile`` from the mean line size) and get the
+    ``.ndjson.gz`` suffix.  A layer without rows gets an empty folder.
+    """
+    per_file = max(1, int(part_bytes // max(avg_bytes + 1.0, 1.0)))
+    (
+        lines.write.mode("errorifexists")
+        .partitionBy("_layer")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", per_file)
+        .text(staging)
+    )
+    published: dict[str, list[str]] = {}
+    for layer, target in targets.items():
+        files.mkdirs(spark, target)
+        published[layer] = []
+        for path, size in files.list_files(spark, f"{staging}/_layer={layer}"):
+            name = path.rsplit("/", 1)[1]
+            if not name.startswith("part-") or size == 0:
+                continue
+            dest = f"{target}/{name.split('.', 1)[0]}{PART_SUFFIX}"
+            files.move(spark, path, dest)
+            published[layer].append(dest)
+    files.remove_own(spark, staging)
+    return published
+
+
 def write_manifest(spark: SparkSession, lake: Lake, run: Run, dataset: str, endpoint: str, status: str,
                    valid: int, invalid: int, unexpected: list[str], finished_at: _dt.datetime) -> dict:
     """Write one dataset's manifest beside its bronze snapshot; this is the snapshot's commit."""
