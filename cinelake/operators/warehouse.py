@@ -54,7 +54,10 @@ def merge_counts(target: DataFrame, batch: DataFrame, spec: TableSpec) -> dict[s
     """rows_before, rows_inserted (batch keys new to the target), rows_updated (batch keys already there)
     and repeated_keys (batch keys held by more than one batch row, which refuse the merge), in one job."""
     per_key = batch.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
-    known = per_key.join(target.select(*spec.key).distinct(), list(spec.key), "left_semi")
+    # Target rows whose key is in the batch: the batch keys are the build side,
+    # so a small batch is broadcast and the large target is only scanned; only
+    # the matched keys are then deduplicated (the target may hold exact copies).
+    known = target.select(*spec.key).join(per_key.select(*spec.key), list(spec.key), "left_semi").distinct()
     row = (
         per_key.agg(F.count(F.lit(1)).alias("batch_keys"), F.count_if(F.col("_n") > 1).alias("repeated_keys"))
         .crossJoin(known.agg(F.count(F.lit(1)).alias("known_keys")))
