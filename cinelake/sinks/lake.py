@@ -82,6 +82,19 @@ class Lake:
         return f"{self.root}/bronze/*/date=*/run_id=*/{MANIFEST_DIR}"
 
 
+def part_stem(name: str) -> str:
+    """A written part's name without its extension, keeping the file counter (``part-00003-<id>-c001``).
+
+    One task writes several parts when a part reaches its size bound; they
+    differ only in the counter, so it must survive the renaming.
+    """
+    for ext in (".txt.gz", ".gz", ".txt"):
+        if name.endswith(ext):
+            name = name[: -len(ext)]
+            break
+    return name.replace(".", "-")
+
+
 def write_ndjson(spark: SparkSession, lines: DataFrame, target: str, staging: str, rows: int, avg_bytes: float,
                  part_bytes: int = BRONZE_PART_BYTES) -> list[str]:
     """Write the ``line`` column as gzip NDJSON parts of about ``part_bytes`` uncompressed text each.
@@ -106,8 +119,7 @@ def write_ndjson(spark: SparkSession, lines: DataFrame, target: str, staging: st
             name = path.rsplit("/", 1)[1]
             if not name.startswith("part-") or size == 0:
                 continue
-            stem = name.split(".", 1)[0]
-            dest = f"{target}/{stem}{PART_SUFFIX}"
+            dest = f"{target}/{part_stem(name)}{PART_SUFFIX}"
             files.move(spark, path, dest)
             published.append(dest)
     files.remove_own(spark, staging)
@@ -138,7 +150,7 @@ def write_layers(spark: SparkSession, lines: DataFrame, targets: dict[str, str],
             name = path.rsplit("/", 1)[1]
             if not name.startswith("part-") or size == 0:
                 continue
-            dest = f"{target}/{name.split('.', 1)[0]}{PART_SUFFIX}"
+            dest = f"{target}/{part_stem(name)}{PART_SUFFIX}"
             files.move(spark, path, dest)
             published[layer].append(dest)
     files.remove_own(spark, staging)

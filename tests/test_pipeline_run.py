@@ -52,3 +52,18 @@ def test_manifest_counts_and_drift_match_the_feeds(spark, tiny):
         assert res.status == ("success" if invalid == 0 else "partial")
     manifests = L.read_manifests(spark, ws.lake).filter(F.col("run_id") == r.run_id).collect()
     assert sorted(m["dataset"] for m in manifests) == ["genres", "movies", "ratings"]
+
+
+def test_small_parts_keep_every_record(spark, tiny):
+    from cinelake.plans import ingest
+    from cinelake.plans.records import RATING
+    from cinelake.sinks import files
+    from cinelake.sources.tables import read_table
+
+    ws = run.open_workspace(spark, session.workspace(spark, "small-parts"), tiny)
+    r = run.new_run()
+    # A 4 KiB bound makes every task write several parts.
+    result = ingest.ingest(spark, read_table(spark, tiny, "rating_feed"), RATING, ws.lake, r, part_bytes=4096)
+    parts = files.list_files(spark, result.bronze)
+    assert len(parts) > 8
+    assert ingest.read_bronze(spark, ws.lake, RATING, r).count() == result.records_valid
