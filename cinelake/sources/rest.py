@@ -157,3 +157,15 @@ def read_collection(spark: SparkSession, base_url: str, endpoint: str, **options
         if value is not None:
             reader = reader.option(key, str(value))
     return reader.load()
+
+
+def collection_total(base_url: str, endpoint: str, **options) -> int | None:
+    """The total the collection reports on its first page (after login), or None when it reports none.
+
+    Comparing it with the rows of a finished scan shows whether pages were
+    lost or repeated while the source changed under the parallel reads.
+    """
+    opts = {"base_url": base_url, "endpoint": endpoint}
+    opts.update({k: str(v) for k, v in options.items() if v is not None})
+    total = RestCollectionReader(opts).total
+    return None if total is None else int(total)
