@@ -327,7 +327,6 @@ def page_envelope(spark: SparkSession, folder: str, limit: int | None = None, of
 
 def paged_export(spark: SparkSession, folder: str) -> DataFrame:
     """The whole rating collection cut into pages of 2,000 in its total order."""
-    session.checkpoint_dir(spark)
     return browse.cut_into_pages(source_ratings(spark, folder), api.rating_order())
 
 

@@ -101,3 +101,14 @@ def test_pages_concatenate_to_sorted_table(spark):
     page3 = browse.ordered_page(df, order, browse.PageRequest(300, 900)).collect()
     assert [(r["a"], r["b"]) for r in page3] == got[900:1200]
     assert [r["position"] for r in page3] == list(range(901, 1201))
+
+
+def test_deep_page_equals_shallow_page(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 3000).select((F.col("id") % 101).alias("a"), F.col("id").alias("b")).repartition(5)
+    order = [F.col("a"), F.col("b")]
+    req = browse.PageRequest(200, 1500)
+    shallow = [tuple(r) for r in browse.ordered_page(df, order, req).orderBy("position").collect()]
+    deep = [tuple(r) for r in browse.ordered_page(df, order, req, deep_rows=100).orderBy("position").collect()]
+    assert shallow == deep and [r[0] for r in deep] == list(range(1501, 1701))
