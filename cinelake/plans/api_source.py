@@ -147,6 +147,18 @@ def movie_lookup(movies: DataFrame, movie_id: int) -> DataFrame:
     return hits.orderBy("line_no").limit(1).select(*MOVIE_COLUMNS)
 
 
+def lookup_in_export(raw: DataFrame, movie_id: int) -> DataFrame:
+    """:func:`movie_lookup` straight from the CSV export, touching only candidate rows.
+
+    Any integer literal of the id ends with the id's digits (a sign and
+    leading zeros only come before them), so that test on the raw text is a
+    safe pre-filter that Spark pushes into the scan; staging and parsing
+    then run on the few candidates only.
+    """
+    candidates = raw.filter(F.col("id").endswith(str(abs(int(movie_id)))))
+    return movie_lookup(source_movies(stage_movies(candidates)), movie_id)
+
+
 RATING_ORDER = ["timestamp", "user_id", "movie_id", "rating"]
 
 

@@ -293,7 +293,8 @@ def genre_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_lookup(spark: SparkSession, folder: str, movie_id: int = DEFAULT_MOVIE_ID) -> DataFrame:
-    return api.movie_lookup(source_movies(spark, folder), movie_id)
+    """One movie of the API source by id (the first by line), or no row."""
+    return api.lookup_in_export(read_table(spark, folder, "movie_metadata"), movie_id)
 
 
 def movie_ratings(spark: SparkSession, folder: str, movie_id: int = DEFAULT_MOVIE_ID,

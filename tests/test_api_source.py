@@ -74,3 +74,13 @@ def test_prepare_then_ready(spark, tmp_path, tiny):
     assert set(after.values()) == {(True, True)}
     again = api.prepare(spark, root, read_table(spark, tiny, "movie_metadata"), read_table(spark, tiny, "rating_log"))
     assert sorted(counts.collect()) == sorted(again.collect())
+
+
+@pytest.mark.parametrize("movie_id", [7, 100, 105, 999999, -7])
+def test_lookup_prefilter_changes_nothing(spark, sf001, movie_id):
+    from cinelake.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "movie_metadata")
+    full = api.movie_lookup(api.source_movies(api.stage_movies(raw)), movie_id).collect()
+    fast = api.lookup_in_export(raw, movie_id).collect()
+    assert [tuple(r) for r in fast] == [tuple(r) for r in full]
