@@ -72,3 +72,26 @@ def test_change_log_compaction_keeps_the_current_rows(spark, tmp_path):
     log.append(spark.createDataFrame([(1, 2, Decimal("4.0"), t, 2)],
                                      "user_id int, movie_id int, rating decimal(2,1), timestamp timestamp_ntz, batch bigint"), 2)
     assert _rows(log.current()) == [(1, 1, Decimal("3.0"), t), (1, 2, Decimal("4.0"), t)]
+
+
+def test_fact_stream_resumes_after_a_stop_with_new_files(spark, tiny, tmp_path):
+    import shutil
+
+    ratings_src = f"{tiny}/rating_feed.parquet"
+    movies_src = f"{tiny}/movie_feed.parquet"
+    staged = tmp_path / "staged"
+    parts = _split_feed(spark, ratings_src, str(staged), 4)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    batch_dim = star.dim_movie(star.kept_movies(star.valid_rows(star.validated(spark.read.parquet(movies_src), MOVIE))))
+    root = str(tmp_path / "fact")
+
+    for p in parts[:2]:
+        shutil.copytree(p, feed / p.rsplit("/", 1)[1])
+    jobs.fact_rating_stream(spark, f"{feed}/*", batch_dim, root)
+    for p in parts[2:]:
+        shutil.copytree(p, feed / p.rsplit("/", 1)[1])
+    fact = jobs.fact_rating_stream(spark, f"{feed}/*", batch_dim, root)
+
+    batch_fact = star.fact_rating(star.valid_rows(star.validated(spark.read.parquet(ratings_src), RATING)), batch_dim)
+    assert _rows(fact.current()) == _rows(batch_fact)
