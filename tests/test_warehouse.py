@@ -112,3 +112,16 @@ def test_deep_page_equals_shallow_page(spark):
     shallow = [tuple(r) for r in browse.ordered_page(df, order, req).orderBy("position").collect()]
     deep = [tuple(r) for r in browse.ordered_page(df, order, req, deep_rows=100).orderBy("position").collect()]
     assert shallow == deep and [r[0] for r in deep] == list(range(1501, 1701))
+
+
+def test_incomplete_rows_and_nan_values(spark):
+    from cinelake.functions.serialize import normalize_nulls
+    from cinelake.operators.refine import conform, drop_incomplete
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1, 2.0), (2, float("nan")), (None, 1.0)], "k int, v double")
+    assert sorted(tuple(r) for r in drop_incomplete(df).collect()) == [(1, 2.0)]
+    assert [r["v"] for r in normalize_nulls(df).orderBy("k").collect()] == [1.0, 2.0, None]
+    schema = T.StructType([T.StructField("v", T.DoubleType()), T.StructField("extra", T.StringType())])
+    out = conform(df, schema)
+    assert out.columns == ["v", "extra"] and out.filter("extra IS NOT NULL").count() == 0
