@@ -72,10 +72,29 @@ class Slice:
 
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A 64-bit hash per word, with A-Z read as a-z if ``lower``."""
-        n = len(self.data)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum((_BYTE_CODE_LOWER if lower else _BYTE_CODE)[self.data] * _power(_BASE, "base", n), out=total[1:])
-        return mix((total[self.ends] - total[self.starts]) * _power(_INVERSE, "inverse", n + 1)[self.starts])
+        return range_hashes(self.data, self.starts, self.ends, lower)
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and document of every line; an empty document has one empty line."""
+        breaks = np.flatnonzero(self.data == 0x0A)
+        starts = np.sort(np.concatenate([self.offsets[:-1], breaks + 1]), kind="stable")
+        doc = np.searchsorted(self.offsets[1:], breaks, "right")
+        doc = np.sort(np.concatenate([np.arange(self.n_docs), doc]), kind="stable")
+        ends = np.sort(np.concatenate([self.offsets[1:], breaks]), kind="stable")
+        return starts, ends, doc
+
+    def per_doc(self, marked: np.ndarray) -> np.ndarray:
+        """How many bytes of each document are marked."""
+        total = np.concatenate([[0], np.cumsum(marked)])
+        return total[self.offsets[1:]] - total[self.offsets[:-1]]
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    n = len(data)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum((_BYTE_CODE_LOWER if lower else _BYTE_CODE)[data] * _power(_BASE, "base", n), out=total[1:])
+    return mix((total[ends] - total[starts]) * _power(_INVERSE, "inverse", n + 1)[starts])
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +115,13 @@ def cut(at: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
         row = end
 
 
-def slices(column: pa.Array, separators: np.ndarray = IS_SPACE) -> Iterator[Slice]:
+def slices(column: pa.Array, separators: np.ndarray = IS_SPACE, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     """The words of every document of a text column, a slice of whole documents at a time.
 
     ``separators`` marks the bytes that are not part of a word.
     """
     data, at = text_buffers(column)
-    for a, b in cut(at):
+    for a, b in cut(at, limit):
         own, offsets = data[at[a] : at[b]], at[a : b + 1] - at[a]
         inside = np.zeros(len(own) + 2, bool)
         inside[1:-1] = ~separators[own]
