@@ -91,10 +91,19 @@ class Slice:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes from each start to its end."""
-    n = len(data)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_BYTE_CODE_LOWER if lower else _BYTE_CODE)[data] * _power(_BASE, "base", n), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power(_INVERSE, "inverse", n + 1)[starts])
+    return mix(span_hashes(running_hash((_BYTE_CODE_LOWER if lower else _BYTE_CODE)[data]), starts, ends))
+
+
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """A polynomial of all values before each place, from which ``span_hashes`` takes any stretch."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, "base", len(values)), out=total[1:])
+    return total
+
+
+def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Equal for stretches of equal values."""
+    return (total[ends] - total[starts]) * _power(_INVERSE, "inverse", len(total))[starts]
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
