@@ -77,9 +77,9 @@ def tiled(df: DataFrame, keys: list[str], item: str, size: int) -> DataFrame:
     Each group's rows are dealt by ``item`` into tiles of about ``size`` rows. A row is
     repeated once for each tile that its own must be compared with, so every pair of rows
     meets: in ``tile_a = tile_b`` for one tile, else in the group of its two tiles, where
-    ``tile`` tells the sides apart.
+    ``tile`` tells the sides apart. Groups of one row have no pairs and are left out.
     """
-    counts = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias("tiles"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys, F.ceil(F.col("n") / F.lit(size)).cast("int").alias("tiles"))
     own = df.join(counts, keys).withColumn("tile", F.pmod(F.xxhash64(item), F.col("tiles")).cast("int"))
     return (
         own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -124,6 +124,30 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return labels
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The rows of each key, from batches sorted by key."""
+    held: list[pa.RecordBatch] = []
+    last: tuple | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        new = np.zeros(batch.num_rows, bool)
+        new[0] = True
+        for c in columns:
+            new[1:] |= c[1:] != c[:-1]
+        starts = np.flatnonzero(new)
+        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+            key = tuple(int(c[a]) for c in columns)
+            if key != last and held:
+                yield last, pa.Table.from_batches(held)
+                held = []
+            last = key
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield last, pa.Table.from_batches(held)
+
+
 def new_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added while the table has such a column in any case."""
     taken = {c.lower() for c in df.columns}

@@ -312,7 +312,7 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     tiles = common.tiled(rest, ["h"], "node", TILE)
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, group in _runs(rows, ["h", "tile_a", "tile_b"]):
+        for key, group in common.runs(rows, ["h", "tile_a", "tile_b"]):
             component, tile = group["component"].to_numpy(), group["tile"].to_numpy()
             tree = CountTree([np.frombuffer(p, np.uint16) for p in group["point"].to_pylist()], group["n"].to_numpy(), percent)
             node = group["node"].to_numpy()
@@ -339,30 +339,6 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     )
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """The rows of each key, from batches sorted by key."""
-    held: list[pa.RecordBatch] = []
-    last: tuple | None = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        new = np.zeros(batch.num_rows, bool)
-        new[0] = True
-        for c in columns:
-            new[1:] |= c[1:] != c[:-1]
-        starts = np.flatnonzero(new)
-        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
-            key = tuple(int(c[a]) for c in columns)
-            if key != last and held:
-                yield last, pa.Table.from_batches(held)
-                held = []
-            last = key
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield last, pa.Table.from_batches(held)
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``."""
     return join(common.table(spark, folder, "documents"))
