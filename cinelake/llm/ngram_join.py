@@ -15,6 +15,7 @@ of each. That loses no link.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,8 @@ PERCENT = 75
 HOT_LIMIT = 1 << 17
 HOT_LEAST = 20
 TILE = 2048
-LEAF = 32
+LEAF = 256
+MANY = 255
 
 _DOC = np.uint64(52)
 _LEVEL = np.uint64(48)
@@ -76,16 +78,22 @@ def _sets(texts: pa.Array, width: int, hot: tuple[np.ndarray, np.ndarray] | None
 
 
 def _groups(sizes: np.ndarray) -> np.ndarray:
-    """Hash groups of a point: a power of two of about a third of its shingles, so that most counts stay small."""
-    return 1 << np.maximum(3, np.ceil(np.log2(np.maximum(sizes, 1) / 4))).astype(np.int64)
+    """Hash groups of a point: a power of two of at least twice its shingles, so that few of them share a group by chance."""
+    return 1 << np.maximum(3, np.ceil(np.log2(np.maximum(sizes, 1) * 2))).astype(np.int64)
 
 
-def _points(s: Sets) -> tuple[np.ndarray, np.ndarray]:
-    """The count vectors of all sets, one after another, and where each ends."""
+def _points(s: Sets) -> list[bytes]:
+    """The count vector of each set, compressed: most counts are zero."""
     groups = _groups(s.sizes)
     ends = np.cumsum(groups)
     where = (ends - groups)[s.doc] + ((s.keys & _SHINGLE).astype(np.int64) & (groups[s.doc] - 1))
-    return np.minimum(np.bincount(where, minlength=int(ends[-1])), 65535).astype(np.uint16), ends
+    counts = np.minimum(np.bincount(where, minlength=int(ends[-1])), MANY).astype(np.uint8)
+    return [zlib.compress(counts[b - n : b].tobytes(), 1) for b, n in zip(ends.tolist(), groups.tolist())]
+
+
+def read_point(stored: bytes) -> np.ndarray:
+    """A count vector as stored; ``MANY`` stands for any larger count too."""
+    return np.frombuffer(zlib.decompress(stored), np.uint8)
 
 
 def _prefix(s: Sets, percent: int) -> np.ndarray:
@@ -101,13 +109,27 @@ def least_overlap(a: int, b: int, percent: int) -> int:
 
 def _fold(point: np.ndarray, groups: int) -> np.ndarray:
     """The point over fewer groups, each the sum of those with the same low hash bits."""
-    return point.reshape(*point.shape[:-1], -1, groups).sum(-2, dtype=np.int64)
+    wide = point.astype(np.int32)
+    wide[point == MANY] = 1 << 20
+    return wide.reshape(*point.shape[:-1], -1, groups).sum(-2)
 
 
 def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
     """No two sets with these count vectors share more shingles than this."""
     g = min(len(a), len(b))
-    return int(np.minimum(_fold(a, g), _fold(b, g)).sum())
+    return int(np.minimum(_fold(a, g), _fold(b, g)).sum(dtype=np.int64))
+
+
+def overlap_bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The bound for every row of ``a`` with every row of ``b``: the smaller of two counts is the number of levels that both reach."""
+    out = np.zeros((len(a), len(b)), np.float32)
+    for level in range(1, int(min(a.max(), b.max())) + 1):
+        x, y = a >= level, b >= level
+        used = np.flatnonzero(x.any(0) & y.any(0))
+        out += x[:, used].astype(np.float32) @ y[:, used].astype(np.float32).T
+        if level == MANY:
+            out[(x[:, None] & y[None]).any(-1)] = np.inf
+    return out
 
 
 class CountTree:
@@ -120,17 +142,20 @@ class CountTree:
         self.root = self._node(0, len(points))
 
     def _node(self, lo: int, hi: int) -> tuple:
-        """``(lo, hi, largest counts, points, children)``; the corner with the largest counts is all the bound needs."""
+        """``(lo, hi, largest counts, children)``; the corner with the largest counts is all the bound needs."""
         groups = min(len(p) for p in self.points[lo:hi])
         if hi - lo <= LEAF:
-            own = np.stack([_fold(p, groups) for p in self.points[lo:hi]])
-            return lo, hi, own.max(0), own, ()
+            return lo, hi, np.minimum(self._counts(lo, hi, groups).max(0), MANY).astype(np.uint8), ()
         middle = (lo + hi) // 2
         kids = self._node(lo, middle), self._node(middle, hi)
-        return lo, hi, np.maximum(*(_fold(k[2], groups) for k in kids)), None, kids
+        return lo, hi, np.minimum(np.maximum(*(_fold(k[2], groups) for k in kids)), MANY).astype(np.uint8), kids
+
+    def _counts(self, lo: int, hi: int, groups: int) -> np.ndarray:
+        """The points of a leaf over the same groups."""
+        return np.stack([p if len(p) == groups else np.minimum(_fold(p, groups), MANY).astype(np.uint8) for p in self.points[lo:hi]])
 
-    def pairs(self) -> Iterator[tuple[int, int]]:
-        """All pairs of point numbers whose bound allows the similarity."""
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Numbers of all pairs of points whose bound allows the similarity, and the bound, some at a time."""
         todo = [(self.root, self.root)]
         while todo:
             x, y = todo.pop()
@@ -138,20 +163,19 @@ class CountTree:
                 continue
             if x is not y and overlap_bound(x[2], y[2]) < least_overlap(self.sizes[x[0]], self.sizes[y[0]], self.percent):
                 continue
-            if x[4] or y[4]:
-                if x is y:
-                    todo += [(x[4][0], x[4][0]), (x[4][0], x[4][1]), (x[4][1], x[4][1])]
-                elif x[4] and (not y[4] or x[1] - x[0] >= y[1] - y[0]):
-                    todo += [(k, y) for k in x[4]]
-                else:
-                    todo += [(x, k) for k in y[4]]
-                continue
-            g = min(x[3].shape[1], y[3].shape[1])
-            most = np.minimum(_fold(x[3], g)[:, None], _fold(y[3], g)[None]).sum(-1)
-            a, b = self.sizes[x[0] : x[1], None], self.sizes[None, y[0] : y[1]]
-            ok = ((100 + self.percent) * most >= self.percent * (a + b)) & (self.percent * np.maximum(a, b) <= 100 * np.minimum(a, b))
-            for i, j in zip(*np.nonzero(np.triu(ok, 1) if x is y else ok)):
-                yield int(self.order[x[0] + i]), int(self.order[y[0] + j])
+            if x[3] and x is y:
+                todo += [(x[3][0], x[3][0]), (x[3][0], x[3][1]), (x[3][1], x[3][1])]
+            elif x[3] and (not y[3] or x[1] - x[0] >= y[1] - y[0]):
+                todo += [(k, y) for k in x[3]]
+            elif y[3]:
+                todo += [(x, k) for k in y[3]]
+            else:
+                groups = min(len(x[2]), len(y[2]))
+                most = overlap_bounds(self._counts(x[0], x[1], groups), self._counts(y[0], y[1], groups))
+                a, b = self.sizes[x[0] : x[1], None], self.sizes[None, y[0] : y[1]]
+                ok = ((100 + self.percent) * most >= self.percent * (a + b)) & (self.percent * np.maximum(a, b) <= 100 * np.minimum(a, b))
+                i, j = np.nonzero(np.triu(ok, 1) if x is y else ok)
+                yield self.order[x[0] + i], self.order[y[0] + j], most[i, j]
 
 
 def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -181,25 +205,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     spark = docs.sparkSession
     bits = spark.sparkContext.broadcast(common.membership_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
 
-    def members(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        use = common.may_contain(bits.value, ids)
-        ids = ids[use]
-        for s in _sets(batch.column(1).filter(pa.array(use)), width):
-            yield {"id": ids[s.first : s.first + len(s.sizes)], "items": common.binary(s.keys, s.ends)}
+    def involved(batch: pa.RecordBatch) -> Iterator[dict]:
+        yield {k: batch.column(k).filter(pa.array(common.may_contain(bits.value, batch.column(0).to_numpy()))) for k in ("id", "text")}
 
     def check(batch: pa.RecordBatch) -> Iterator[dict]:
+        x, y = ([keys for s in _sets(batch.column(k), width) for keys in np.split(s.keys, s.ends[:-1])] for k in ("x", "y"))
         keep = np.zeros(batch.num_rows, bool)
-        for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate([x, y]))
+        for i, (own, other) in enumerate(zip(x, y)):
+            both = np.sort(np.concatenate([own, other]))
             shared = int((both[1:] == both[:-1]).sum())
-            keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
+            keep[i] = 100 * shared >= percent * (len(both) - shared)
         yield {k: batch.column(k).filter(pa.array(keep)) for k in ("a", "b")}
 
-    sets = common.arrow_map(docs.select("id", "text"), members, "id long, items binary")
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"
+    texts = common.arrow_map(docs.select("id", "text"), involved, "id long, text string").dropDuplicates(["id"])
+    joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"
     )
     return common.arrow_map(joined.select("a", "b", "x", "y"), check, "a long, b long")
 
@@ -268,14 +288,13 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
             use = np.flatnonzero(_prefix(s, percent))
             use = use[common.may_contain(shared.value, (s.keys[use] & _SHINGLE).astype(np.int64))]
             found = np.bincount(s.doc[use], minlength=len(s.sizes))
-            vectors, ends = _points(s)
             has = pa.array(found > 0)
             offsets = pa.array(np.concatenate([[0], np.cumsum(found)]), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array((s.keys[use] & _SHINGLE).astype(np.int64)))
             yield {
                 "node": pa.array(ids[s.first : s.first + len(s.sizes)]).filter(has),
                 "n": pa.array(s.sizes).filter(has),
-                "point": common.binary(vectors, ends).filter(has),
+                "point": pa.array(_points(s), pa.binary()).filter(has),
                 "h": lists.filter(has),
             }
 
@@ -289,7 +308,7 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def bounded(batch: pa.RecordBatch) -> Iterator[dict]:
         keep = [
-            overlap_bound(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)) >= least_overlap(m, n, percent)
+            overlap_bound(read_point(x), read_point(y)) >= least_overlap(m, n, percent)
             for x, y, m, n in zip(*(batch.column(k).to_pylist() for k in ("x", "y", "m", "n")))
         ]
         yield {k: batch.column(k).filter(pa.array(keep)) for k in ("a", "b")}
@@ -301,6 +320,25 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     links = common.stored(_verified(likely, docs, width, percent))
     groups = common.components(links)
 
+    tested = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for nearest_only in (True, False):
+        found = common.stored(_search(met, nodes, groups, percent, nearest_only).distinct().join(tested, ["a", "b"], "left_anti"))
+        if not found.isEmpty():
+            links = common.stored(links.union(_verified(found, docs, width, percent)))
+            groups = common.components(links)
+            tested = tested.union(found)
+    labelled = firsts.join(groups.withColumnRenamed("id", "node"), "node", "left").select("same", F.coalesce("component", "node").alias("component"))
+    return sets.join(labelled, "same", "left").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
+    )
+
+
+def _search(met: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that share a prefix shingle and may be similar.
+
+    With ``nearest_only`` a document names only its likeliest partner, which is enough to
+    merge most of a large group of copies before all its remaining pairs are listed.
+    """
     grouped = met.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = (
         grouped.groupBy("h")
@@ -308,35 +346,25 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         .where("low != high and size > 2")
         .select("h")
     )
-    rest = grouped.join(open_keys, "h").join(nodes.select("node", "point"), "node")
-    tiles = common.tiled(rest, ["h"], "node", TILE)
+    tiles = common.tiled(grouped.join(open_keys, "h"), ["h"], "node", TILE).join(nodes.select("node", "point"), "node")
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, group in common.runs(rows, ["h", "tile_a", "tile_b"]):
-            component, tile = group["component"].to_numpy(), group["tile"].to_numpy()
-            tree = CountTree([np.frombuffer(p, np.uint16) for p in group["point"].to_pylist()], group["n"].to_numpy(), percent)
-            node = group["node"].to_numpy()
-            found = [(node[i], node[j]) for i, j in tree.pairs() if component[i] != component[j] and (key[1] == key[2] or tile[i] != tile[j])]
-            if found:
-                a, b = np.array(found).T
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            component, tile, node = (group[k].to_numpy() for k in ("component", "tile", "node"))
+            tree = CountTree([read_point(p) for p in group["point"].to_pylist()], group["n"].to_numpy(), percent)
+            for i, j, most in tree.pairs():
+                use = component[i] != component[j]
+                if key[1] != key[2]:
+                    use &= tile[i] != tile[j]
+                i, j, most = i[use], j[use], most[use]
+                if nearest_only and len(i):
+                    order = np.lexsort((-most, i))
+                    first = order[np.concatenate([[True], np.diff(i[order]) != 0])]
+                    i, j = i[first], j[first]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
 
     order = ["h", "tile_a", "tile_b"]
-    more = (
-        tiles.select(*order, "node", "n", "component", "tile", "point")
-        .repartition(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(search, "a long, b long")
-        .distinct()
-        .join(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    more = common.stored(more)
-    if not more.isEmpty():
-        groups = common.components(links.union(_verified(more, docs, width, percent)))
-    labelled = firsts.join(groups.withColumnRenamed("id", "node"), "node", "left").select("same", F.coalesce("component", "node").alias("component"))
-    return sets.join(labelled, "same", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
-    )
+    return tiles.select(*order, "node", "n", "component", "tile", "point").repartition(*order).sortWithinPartitions(*order).mapInArrow(search, "a long, b long")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,12 +72,15 @@ def test_empty_table(spark):
     assert ngram_join.join(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_tree_yields_every_pair_within_the_bound():
+def test_tree_yields_every_pair_within_the_bound(monkeypatch):
     rng = np.random.default_rng(3)
     sizes = rng.integers(5, 300, 200)
-    points = [np.bincount(rng.integers(0, g, n), minlength=g).astype(np.uint16) for n, g in zip(sizes, ngram_join._groups(sizes))]
+    points = [np.bincount(rng.integers(0, g, n), minlength=g).astype(np.uint8) for n, g in zip(sizes, ngram_join._groups(sizes))]
     points[150], sizes[150] = points[3], sizes[3]
-    found = {tuple(sorted(p)) for p in ngram_join.CountTree(points, sizes, 75).pairs()}
+    points[7] = points[7].copy()
+    points[7][5] = ngram_join.MANY
+    monkeypatch.setattr(ngram_join, "LEAF", 16)
+    found = {tuple(sorted(p)) for i, j, _ in ngram_join.CountTree(points, sizes, 75).pairs() for p in zip(i.tolist(), j.tolist())}
     for i in range(200):
         for j in range(i):
             a, b = sorted((int(sizes[i]), int(sizes[j])))
