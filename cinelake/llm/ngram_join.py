@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm import common, words
@@ -88,7 +88,7 @@ def _points(s: Sets) -> list[bytes]:
     ends = np.cumsum(groups)
     where = (ends - groups)[s.doc] + ((s.keys & _SHINGLE).astype(np.int64) & (groups[s.doc] - 1))
     counts = np.minimum(np.bincount(where, minlength=int(ends[-1])), MANY).astype(np.uint8)
-    return [zlib.compress(counts[b - n : b].tobytes(), 1) for b, n in zip(ends.tolist(), groups.tolist())]
+    return [zlib.compress(counts[b - n : b].tobytes()) for b, n in zip(ends.tolist(), groups.tolist())]
 
 
 def read_point(stored: bytes) -> np.ndarray:
@@ -346,7 +346,10 @@ def _search(met: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, n
         .where("low != high and size > 2")
         .select("h")
     )
-    tiles = common.tiled(grouped.join(open_keys, "h"), ["h"], "node", TILE).join(nodes.select("node", "point"), "node")
+    by_size = Window.partitionBy("h").orderBy("n", "node")
+    like_size = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    close = grouped.join(open_keys, "h").withColumn("close", F.coalesce(like_size, F.lit(False))).where("close").drop("close")
+    tiles = common.tiled(close, ["h"], "node", TILE).join(nodes.select("node", "point"), "node")
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, group in common.runs(rows, ["h", "tile_a", "tile_b"]):
