@@ -24,14 +24,21 @@ OBJECT = "object"
 ARRAY = "array"
 NUMERIC_KINDS = (INTEGER, DECIMAL, DOUBLE)
 
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-WHOLE_NUMBER_TEXT = r"^-?[0-9]+$"
-NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+WHOLE_NUMBER_TEXT = r"^-?[0-9]+\z"
+NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; null when it is not valid JSON or repeats a key."""
-    return F.try_parse_json(text)
+    """Parse JSON text; null when it is not exactly one JSON value or repeats a key.
+
+    Spark's parser stops after the first value. So the text is parsed as the first of two
+    array elements; the second, a hash of the text, is only found if nothing follows the value.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:
@@ -87,10 +94,10 @@ def whole_number_parts(k: Column, text: Column, dbl: Column, accept_strings: boo
     exact value as ``decimal(38,0)`` (null when it does not fit) and whether
     the kind and shape were acceptable.  Booleans are never numbers.
     """
-    is_whole_double = (k == DOUBLE) & (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(1e38))
+    is_whole_double = (k == DOUBLE) & (dbl == F.rint(dbl))
     exact_kind = (k == INTEGER) | ((k == DECIMAL) & text.rlike(WHOLE_NUMBER_TEXT))
     ok = exact_kind | is_whole_double
-    value = F.when(exact_kind, text.try_cast("decimal(38,0)")).when(is_whole_double, dbl.cast("decimal(38,0)"))
+    value = F.when(exact_kind, text.try_cast("decimal(38,0)")).when(is_whole_double, dbl.try_cast("decimal(38,0)"))
     if accept_strings:
         literal = (k == STRING) & text.rlike(INTEGER_LITERAL)
         ok = ok | literal
@@ -98,13 +105,22 @@ def whole_number_parts(k: Column, text: Column, dbl: Column, accept_strings: boo
     return value, ok
 
 
-def exact_number_parts(k: Column, text: Column) -> tuple[Column, Column]:
+def epoch_parts(k: Column, text: Column) -> tuple[Column, Column]:
+    """A JSON integer as ``decimal(38,0)``, and whether it is one; those beyond 64 bits are held as decimals."""
+    ok = (k == INTEGER) | (k.isin(DECIMAL, DOUBLE) & text.rlike(r"^-?[0-9]{19,}\z"))
+    return F.when(ok, text.try_cast("decimal(38,0)")), ok
+
+
+def exact_number_parts(k: Column, text: Column) -> tuple[Column, Column, Column]:
     """Read a number exactly, from a JSON number or a numeric string, given its kind and text.
 
-    Returns the value as ``decimal(38,18)`` (null when it does not fit) and
-    whether the kind was acceptable.  Doubles go through their shortest
+    Returns the value as ``decimal(38,18)`` (null when it does not fit),
+    whether the kind was acceptable, and whether digits beyond the 18th
+    decimal were lost.  Doubles go through their shortest
     decimal text, so ``1e-1`` reads as exactly 0.1.
     """
     numeric = k.isin(*NUMERIC_KINDS)
     ok = numeric | ((k == STRING) & text.rlike(NUMBER_LITERAL))
-    return F.when(ok, text.try_cast("decimal(38,18)")), ok
+    value = F.when(ok, text.try_cast("decimal(38,18)"))
+    with_exponent = text.rlike("[eE]") & (text.try_cast("double") != value.cast("double"))
+    return value, ok, text.rlike(r"\.[0-9]{18}[0-9]*[1-9]") | with_exponent

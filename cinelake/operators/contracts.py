@@ -120,7 +120,7 @@ def _stage_inputs(spec: Field, get: Getter) -> dict[str, Column]:
     """Kind and text of the raw value ``v``, and its double form for numeric rules."""
     v = get("v")
     out = {"k": J.kind(v), "t": J.as_text(v)}
-    if spec.rule in ("integer", "datetime"):
+    if spec.rule == "integer":
         out["d"] = F.try_variant_get(v, "$", "double")
     return out
 
@@ -128,12 +128,15 @@ def _stage_inputs(spec: Field, get: Getter) -> dict[str, Column]:
 def _stage_values(spec: Field, get: Getter) -> dict[str, Column]:
     """Rule-specific atoms: the number and whether its kind is acceptable, the parsed time, the length."""
     k, t = get("k"), get("t")
-    if spec.rule in ("integer", "datetime"):
-        n, ok = J.whole_number_parts(k, t, get("d"), accept_strings=spec.rule == "integer")
+    if spec.rule == "integer":
+        n, ok = J.whole_number_parts(k, t, get("d"))
         return {"n": n, "ok": ok}
-    if spec.rule == "decimal":
-        n, ok = J.exact_number_parts(k, t)
+    if spec.rule == "datetime":
+        n, ok = J.epoch_parts(k, t)
         return {"n": n, "ok": ok}
+    if spec.rule == "decimal":
+        n, ok, lost = J.exact_number_parts(k, t)
+        return {"n": n, "ok": ok, "lost": lost}
     if spec.rule == "text":
         return {"len": F.char_length(t)}
     if spec.rule == "http_date":
@@ -167,10 +170,14 @@ def _stage_code(spec: Field, get: Getter) -> dict[str, Column]:
     if spec.rule in ("integer", "decimal"):
         n = get("n")
         out_of_range = n.isNull() | (n < F.lit(spec.lo)) | (n > F.lit(spec.hi))
+        if spec.rule == "decimal":
+            whole = F.substring_index(get("t"), ".", 1).try_cast("decimal(38,0)")
+            above = (n == F.lit(spec.hi)) & (whole >= F.lit(spec.hi))
+            below = (n == F.lit(spec.lo)) & get("t").startswith("-")
+            out_of_range = out_of_range | (get("lost") & (above | below))
         checks = [(~get("ok"), "type"), (out_of_range, "range")]
         if spec.rule == "decimal":
-            step = F.lit(10**spec.scale)
-            checks.append(((n * step) != F.floor(n * step), "scale"))
+            checks.append((get("lost") | (F.round(n, spec.scale) != n), "scale"))
         code = _first(*presence, blank, *checks)
     elif spec.rule == "text":
         n = get("len")

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.functions import jsonvalue as J
 from cinelake.operators import browse
 from cinelake.sinks import files
 
 GENRE_LIST = T.ArrayType(T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())]))
 STAGE_COLUMNS = ["id", "original_title", "original_language", "genres", "overview", "release_date", "revenue"]
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MOVIES_SCHEMA = T.StructType(
     [
@@ -104,13 +105,21 @@ def parse_genre_list(text: Column) -> Column:
     the JSON reader accepts single quotes.  Anything else (broken text,
     other keys, a non-integer id, a non-string name) gives null.
     """
-    opts = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
-    typed = F.from_json(text, GENRE_LIST, opts)
-    raw = F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())), opts)
-    keys_ok = F.forall(raw, lambda m: F.array_sort(F.map_keys(m)) == F.array(F.lit("id"), F.lit("name")))
-    values_ok = F.forall(typed, lambda e: e["id"].isNotNull() & e["name"].isNotNull())
-    ids_whole = F.forall(raw, lambda m: m["id"].rlike(INTEGER_LITERAL))
-    return F.when(typed.isNotNull() & raw.isNotNull() & keys_ok & values_ok & ids_whole, typed)
+    mark = F.xxhash64(text).cast("string")
+    whole = F.concat(F.lit("["), text, F.lit(",'"), mark, F.lit("']"))
+    parts = F.from_json(whole, "array<variant>", {"allowSingleQuotes": "true"})
+    closed = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "string") == mark)
+    entries = F.try_variant_get(F.get(parts, 0), "$", "array<variant>")
+
+    def sound(e: Column) -> Column:
+        keys = F.array_sort(F.json_object_keys(F.to_json(e))) == F.array(F.lit("id"), F.lit("name"))
+        kinds = (J.kind(J.field(e, "id")) == J.INTEGER) & (J.kind(J.field(e, "name")) == J.STRING)
+        return F.coalesce(keys & kinds & F.try_variant_get(e, "$.id", "int").isNotNull(), F.lit(False))
+
+    typed = F.transform(
+        entries, lambda e: F.struct(F.try_variant_get(e, "$.id", "int").alias("id"), F.try_variant_get(e, "$.name", "string").alias("name"))
+    )
+    return F.when(closed & F.forall(entries, sound), typed)
 
 
 def source_movies(staged: DataFrame) -> DataFrame:

@@ -257,35 +257,34 @@ def top_rated_movies(movies: DataFrame, ratings: DataFrame, k: int = 10, min_rat
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "movie_id", "title", "ratings", "avg_rating")
 
 
-def _genre_ratings(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(genre_id, user_id, rating) for every rating of every movie linked to a genre."""
-    links = bridge.select("movie_id", "genre_id").distinct()
-    return ratings.join(links, "movie_id", "inner").select("genre_id", "user_id", "rating")
+def _per_genre(bridge: DataFrame, per_movie: DataFrame) -> DataFrame:
+    """Rows about movies, repeated for each genre of the movie."""
+    return per_movie.join(bridge.select("movie_id", "genre_id").distinct(), "movie_id")
 
 
-def approx_distinct_raters(bridge: DataFrame, ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per genre with a rated movie: a HyperLogLog++ estimate of its distinct raters.
+def approx_distinct_raters(bridge: DataFrame, ratings: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per genre with a rated movie: a HyperLogLog estimate of its distinct raters.
 
-    Each task builds a small sketch per genre and the sketches are merged
-    after the shuffle, so memory stays fixed whatever the number of ratings.
-    With ``rsd`` 0.01 the estimate lies well within 5% of the exact count.
+    Ratings are reduced to one sketch per movie, and the sketches are merged
+    per genre, so no rating is copied and a hot movie costs no more than any
+    other.  With 2**14 buckets the estimate lies well within 5% of the count.
     """
-    return _genre_ratings(bridge, ratings).groupBy("genre_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("raters")
-    )
+    sketches = ratings.groupBy("movie_id").agg(F.hll_sketch_agg("user_id", F.lit(log_size)).alias("users"))
+    return _per_genre(bridge, sketches).groupBy("genre_id").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("raters"))
 
 
 def approx_rating_percentiles(bridge: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre with a rated movie: the median and 90th percentile rating.
 
     Ratings take few distinct values (one decimal from 0 to 5), so the
-    counts per (genre, rating) are computed first with map-side combining,
+    counts per (movie, rating) are computed first, then added per genre,
     and the rating at rank ceil(q * n) is read from their running totals.
     The result is exact and the data after the first aggregation is tiny.
     """
     from pyspark.sql import Window
 
-    counts = _genre_ratings(bridge, ratings).groupBy("genre_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    per_movie = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    counts = _per_genre(bridge, per_movie).groupBy("genre_id", "rating").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("genre_id").orderBy("rating").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy("genre_id")
     ranked = counts.withColumn("cum", F.sum("n").over(w)).withColumn("total", F.sum("n").over(total))

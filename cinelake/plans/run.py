@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cinelake import session
 from cinelake.plans import gold, ingest, star
 from cinelake.plans.records import CONTRACTS, FEED_TABLES
+from cinelake.sinks import files
 from cinelake.sinks import lake as L
 from cinelake.sources.tables import read_table, table_path
 
@@ -41,7 +42,8 @@ class Workspace:
 
 
 def open_workspace(spark: SparkSession, root: str, folder: str | None) -> Workspace:
-    initial = {t: table_path(folder, t) for t in WAREHOUSE_TABLES} if folder else {}
+    paths = {t: table_path(folder, t) for t in WAREHOUSE_TABLES} if folder else {}
+    initial = {t: p for t, p in paths.items() if files.exists(spark, p)}  # an absent table starts empty
     return Workspace(L.Lake(root), gold.warehouse(spark, f"{root}/gold", initial), initial)
 
 

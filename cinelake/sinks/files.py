@@ -8,6 +8,8 @@ local, HDFS or an object store; the file system is resolved from the path.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 
@@ -63,13 +65,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one piece (commit markers)."""
+    """Write a small text file (commit markers) that readers see whole or not at all; an existing one is refused."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    _, unfinished = _fs(spark, f"{path}.{secrets.token_hex(4)}.tmp")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        fs.delete(unfinished, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

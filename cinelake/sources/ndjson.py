@@ -80,12 +80,12 @@ def read_ndjson_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
             for content in pdf["content"]:
                 try:
                     data = gzip.decompress(bytes(content)) if bytes(content[:2]) == b"\x1f\x8b" else bytes(content)
-                    for line in data.decode("utf-8").splitlines():
+                    for line in data.split(b"\n"):
                         if line.strip():
-                            _json.loads(line)
+                            _json.loads(line.decode("utf-8"))
                     errors.append(None)
                 except Exception as exc:  # any failure means the whole file is skipped
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": pdf["path"], "error": errors})
 
     # One small row per file comes back: the list of files, not their data.

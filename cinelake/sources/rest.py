@@ -66,7 +66,13 @@ class _Client:
             headers["Authorization"] = f"Bearer {self.token}"
         url = self.base_url.rstrip("/") + path
         for attempt in range(self.retries + 1):
-            status, data = send(method, url, headers, body, self.timeout)
+            try:
+                status, data = send(method, url, headers, body, self.timeout)
+            except OSError:  # a timeout or a dropped connection
+                if attempt == self.retries:
+                    raise
+                time.sleep(self.backoff * (2**attempt))
+                continue
             if status in RETRY_STATUSES and attempt < self.retries:
                 time.sleep(self.backoff * (2**attempt))
                 continue
@@ -105,7 +111,7 @@ class RestCollectionReader(DataSourceReader):
             reply = self.client.call("POST", login, {"username": options.get("user"), "password": options.get("password")})
             self.client.token = reply.get("access_token") or reply.get("token")
         first = self.client.page(self.endpoint, 0, self.page_size)
-        self.total = first.get("total")
+        self.total = first.get("total", (first.get("pagination") or {}).get("total"))
 
     def partitions(self):
         if self.total is None:
@@ -125,10 +131,10 @@ class RestCollectionReader(DataSourceReader):
             for i, record in enumerate(records):
                 yield (offset + i, fetched, json.dumps(record, ensure_ascii=False))
             if not records:
+                if partition.end is not None:
+                    raise RuntimeError(f"{self.endpoint} has no records at offset {offset}, but reported {self.total}")
                 break
-            offset += len(records)
-            if partition.end is None and page.get("next_offset") is None and len(records) < limit:
-                break
+            offset += len(records)  # a page may be shorter than asked for; only an empty one is the end
 
 
 class RestCollectionSource(DataSource):

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cinelake.sinks import files
 
+FILES_PER_BATCH = 1000
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -26,12 +27,9 @@ FEED_SCHEMA = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A feed folder (or file) as a stream; ``files_per_batch`` bounds each micro-batch."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class ChangeLog:

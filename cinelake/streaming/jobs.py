@@ -62,7 +62,7 @@ def ingest_ratings_stream(spark: SparkSession, feed_path: str, root: str) -> Dat
             agg = checked.agg(
                 F.count_if("valid").alias("records_valid"),
                 F.count_if(~F.col("valid")).alias("records_invalid"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("unexpected", F.array()))))).alias("unexpected_fields"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("unexpected")))).alias("unexpected_fields"),
             )
             agg.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").json(f"{stats}/batch={batch_id:012d}")
         finally:

@@ -52,6 +52,10 @@ def test_genre_list_parsing(spark):
         ("[{'id': 4, 'name': 'Western', 'extra': 1}]",),
         ("[{'id': '4', 'name': 'Western'}]",),
         (None,),
+        ("[{'id': 3, 'name': 'Noir'}] x",),
+        ("[{'id': 3, 'name': 'Noir'}], 5",),
+        ("[{'id': 3, 'name': 5}]",),
+        ("[{'id': 3000000000, 'name': 'Noir'}]",),
     ]
     from pyspark.sql import functions as F
 
@@ -60,7 +64,7 @@ def test_genre_list_parsing(spark):
     assert [tuple(x) for x in got[0]] == [(3, "Noir")]
     assert [tuple(x) for x in got[1]] == [(21, "Director's Cut"), (16, "War")]
     assert got[2] == []
-    assert got[3] is None and got[4] is None and got[5] is None and got[6] is None
+    assert got[3:] == [None] * 8
 
 
 def test_prepare_then_ready(spark, tmp_path, tiny):

@@ -41,6 +41,14 @@ GENRE_CASES = [
     ('["id", 5]', [("_record", "malformed_json")]),
     ('{"id": 5, "name": "Extra", "slug": "x"}', []),
     ('{}', [("id", "missing"), ("name", "missing")]),
+    ('{"id": 7, "name": "a"} garbage', [("_record", "malformed_json")]),
+    ('{"id": 7, "name": "a"} {"id": 8, "name": "b"}', [("_record", "malformed_json")]),
+    ('{"id": 7, "name": "a"}, 5', [("_record", "malformed_json")]),
+    ('{"id": 7, "name": "a"}]', [("_record", "malformed_json")]),
+    (' {"id": 7, "name": "a"}\n', []),
+    ('{"id": "7\\n", "name": "a"}', [("id", "type")]),
+    ('{"id": 1e20, "name": "a"}', [("id", "range")]),
+    ('{"id": ' + "9" * 45 + ', "name": "a"}', [("id", "range")]),
 ]
 
 
@@ -64,6 +72,12 @@ RATING_CASES = [
     ('{"user_id": 1, "movie_id": 2, "rating": 3.0}', [("timestamp", "missing")]),
     ('{"user_id": 1, "movie_id": 2, "rating": 3.0, "timestamp": "1996-01-19T03:04:32-01:00"}', []),
     ('{"user_id": 1, "movie_id": 2, "rating": 3.0, "timestamp": 1700000000123}', []),
+    ('{"user_id": 1, "movie_id": 2, "rating": 0.30000000000000004, "timestamp": 820579667}', [("rating", "scale")]),
+    ('{"user_id": 1, "movie_id": 2, "rating": 3.3000000000000003, "timestamp": 820579667}', [("rating", "scale")]),
+    ('{"user_id": 1, "movie_id": 2, "rating": 1e-30, "timestamp": 820579667}', [("rating", "scale")]),
+    ('{"user_id": 1, "movie_id": 2, "rating": "5.00000000000000000001", "timestamp": 820579667}', [("rating", "range")]),
+    ('{"user_id": 1, "movie_id": 2, "rating": "4.5\\n", "timestamp": 820579667}', [("rating", "type")]),
+    ('{"user_id": 1, "movie_id": 2, "rating": 4.5, "timestamp": 1000000000.0}', [("timestamp", "type")]),
 ]
 
 
