@@ -59,9 +59,10 @@ def membership_bits(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np.n
         .toArrow()
     )
     out = np.zeros(bits // 8, np.uint8)
-    for bucket, mask in zip(rows.column("b").to_pylist(), rows.column("m").to_pylist()):
+    for bucket, mask in zip(rows.column("b").to_pylist(), rows.column("m")):
+        own = np.frombuffer(mask.as_buffer(), np.uint8)
         at = (bucket - 1) * _BITS_A_ROW // 8
-        out[at : at + len(mask)] = np.frombuffer(mask, np.uint8)
+        out[at : at + len(own)] = own
     return out
 
 

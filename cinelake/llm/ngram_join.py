@@ -34,6 +34,7 @@ TILE = 2048
 LEAF = 256
 PARTNERS = 4  # more of them for each document are listed only after its likeliest one was merged
 MANY = 255
+ID_BITS = 1 << 25
 
 _DOC = np.uint64(52)
 _LEVEL = np.uint64(48)
@@ -202,9 +203,9 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets reach the similarity."""
+    """The pairs ``(a, b)`` whose shingle sets reach the similarity, stored."""
     spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(common.membership_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+    bits = spark.sparkContext.broadcast(common.membership_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", ID_BITS))
 
     def involved(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {k: batch.column(k).filter(pa.array(common.may_contain(bits.value, batch.column(0).to_numpy()))) for k in ("id", "text")}
@@ -222,7 +223,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"
     )
-    return common.arrow_map(joined.select("a", "b", "x", "y"), check, "a long, b long")
+    found = common.stored(common.arrow_map(joined.select("a", "b", "x", "y"), check, "a long, b long"))
+    bits.unpersist()
+    return found
 
 
 def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -317,8 +320,9 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     sides = stars.join(nodes.select(F.col("node").alias("a"), F.col("point").alias("x"), F.col("n").alias("m")), "a").join(
         nodes.select(F.col("node").alias("b"), F.col("point").alias("y"), "n"), "b"
     )
+    shared.unpersist()
     likely = common.stored(common.arrow_map(sides, bounded, "a long, b long"))
-    links = common.stored(_verified(likely, docs, width, percent))
+    links = _verified(likely, docs, width, percent)
     groups = common.components(links)
 
     tested = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -326,7 +330,7 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         found = common.stored(_search(met, nodes, groups, percent, merging))
         fresh = common.stored(found.where("b is not null").distinct().join(tested, ["a", "b"], "left_anti"))
         if not fresh.isEmpty():
-            links = common.stored(links.union(_verified(fresh, docs, width, percent)))
+            links = links.union(_verified(fresh, docs, width, percent))
             groups = common.components(links)
             tested = tested.union(fresh)
         unlisted = found.where("b is null").select(F.col("a").alias("h")).distinct()
