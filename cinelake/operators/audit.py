@@ -51,3 +51,22 @@ def latest_usable_snapshot(manifests: DataFrame) -> DataFrame:
         .filter("_rank = 1")
         .select("dataset", "layer", "run_id", "snapshot_date", "status", "records_valid", "records_invalid")
     )
+
+
+def run_history(manifests: DataFrame, datasets: tuple[str, ...] = ("genres", "movies", "ratings")) -> DataFrame:
+    """One row per run with the manifests of its datasets side by side, and the dataset at which it stopped.
+
+    A run ingests its datasets in order and ends at the first failure, so ``stopped_at`` is the
+    first dataset without a usable manifest; other datasets are ignored.
+    """
+    own = [F.max(F.when(F.col("dataset") == d, F.struct("status", "records_valid", "records_invalid"))).alias(d) for d in datasets]
+    runs = manifests.filter(F.col("dataset").isin(*datasets)).groupBy("run_id").agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"), *own
+    )
+    stopped = F.coalesce(*(F.when(~F.coalesce(F.col(d)["status"].isin(*USABLE_STATUSES), F.lit(False)), F.lit(d)) for d in datasets))
+    sides = [
+        F.col(d)[field].alias(f"{d}_{short}")
+        for d in datasets
+        for field, short in (("status", "status"), ("records_valid", "valid"), ("records_invalid", "invalid"))
+    ]
+    return runs.select("run_id", "snapshot_date", "started_at", "finished_at", *sides, stopped.isNull().alias("complete"), stopped.alias("stopped_at"))

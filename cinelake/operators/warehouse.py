@@ -19,6 +19,7 @@ from cinelake.operators.constraints import TableSpec
 from cinelake.sinks import files
 
 COMMITS = "_commits"
+REFUSED = "_refused"
 
 
 class DuplicateBatchKey(ValueError):
@@ -143,6 +144,14 @@ class Warehouse:
             paths[name] = path
         return paths
 
+    def report(self, findings: dict) -> str:
+        """Keep what stopped a load beside the tables, as one JSON file; returns its path."""
+        run_id, _ = session.new_run_id()
+        files.mkdirs(self.spark, f"{self.root}/{REFUSED}")
+        path = f"{self.root}/{REFUSED}/{run_id}.json"
+        files.write_text(self.spark, path, json.dumps(findings, sort_keys=True))
+        return path
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Write new versions of ``tables`` and commit them together."""
         return self.commit(self.stage(tables))

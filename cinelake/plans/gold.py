@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cinelake.operators import constraints as K
 from cinelake.operators import warehouse as W
 from cinelake.plans import star
+from cinelake.plans.feeds import union_all
 
 GENRES = K.TableSpec(
     name="warehouse_genres",
@@ -139,6 +140,8 @@ def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) ->
     after = {n: staged_tables[n].count() for n in staged}
     if ok:
         wh.commit(staged)
+    else:
+        wh.report({"violations": violations, "repeated_batch_keys": refused})
     rows = []
     for spec in SPECS:
         c = counts[spec.name]
@@ -155,6 +158,30 @@ def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) ->
     return LoadResult(spark.createDataFrame(rows, LOAD_SCHEMA), ok, violations, refused)
 
 
+def change_feed(before: dict[str, DataFrame], batches: dict[str, DataFrame]) -> DataFrame:
+    """The rows that merging ``batches`` inserts or really changes, with the names of the changed columns.
+
+    Only batch rows can change a table, so each batch is compared with the rows of its keys.
+    """
+    parts = []
+    for spec in SPECS:
+        batch = batches[BATCH_OF[spec.name]].select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]).alias("new")
+        old = before[spec.name].withColumn("_held", F.lit(True)).alias("old")
+        same_key = [F.col(f"new.{k}") == F.col(f"old.{k}") for k in spec.key]
+        others = sorted(c for c in spec.columns if c not in spec.key)
+        differing = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in others]
+        known = F.col("_held").isNotNull()
+        changed = F.array_compact(F.array(*differing)) if differing else F.array()
+        rows = batch.join(old, same_key, "left").select(
+            F.lit(spec.name).alias("table_name"),
+            F.concat_ws(",", *[F.col(f"new.{k}").cast("string") for k in spec.key]).alias("row_key"),
+            F.when(known, "update").otherwise("insert").alias("change"),
+            F.when(known, changed.cast("array<string>")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        )
+        parts.append(rows.filter((F.col("change") == "insert") | (F.size("changed_columns") > 0)))
+    return union_all(parts)
+
+
 def cascade_delete(tables: dict[str, DataFrame], movie_ids: DataFrame, genre_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove movies and genres with the bridge and rating rows that depend on them.
 

@@ -269,6 +269,18 @@ def latest_usable_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return audit.latest_usable_snapshot(_manifests(spark, folder))
 
 
+def ingest_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Past runs with their manifests side by side, to spot runs that stopped part way."""
+    return audit.run_history(_manifests(spark, folder))
+
+
+def load_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every warehouse row that the load inserted or really changed; none if it published nothing."""
+    ws = _ws(spark, folder)
+    changes = gold.change_feed(run.initial_tables(spark, ws), run.silver_tables(spark, ws))
+    return changes.filter(F.lit(bool(ws.load_report.first()["published"])))
+
+
 # The API's source tables and the reads it serves.
 
 # The movie the single-movie reads ask for when no id is given.

@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake import session
+from cinelake.functions import serialize
 from cinelake.operators import refine
 from cinelake.plans import ingest, star
 from cinelake.plans.records import MOVIE, RATING
 from cinelake.sinks import files
 from cinelake.sinks import lake as L
-from cinelake.sources.ndjson import read_ndjson
-from cinelake.streaming.feeds import ChangeLog, read_feed_stream, run_to_end
+from cinelake.streaming.feeds import FILES_PER_BATCH, ChangeLog, read_feed_stream, run_to_end
 
 STATS_SCHEMA = T.StructType(
     [
@@ -47,8 +48,12 @@ def _quarantine(spark: SparkSession, checked: DataFrame, folder: str, batch_id:
     bad.select("line").write.mode("overwrite").option("compression", "gzip").text(f"{folder}/batch={batch_id:012d}")
 
 
-def ingest_ratings_stream(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
-    """Ingest the rating feed as a stream into bronze and quarantine under ``root``; returns bronze read back."""
+def ingest_ratings_stream(spark: SparkSession, feed_path: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Ingest the rating feed as a stream into bronze and quarantine under ``root``; returns bronze read back.
+
+    The manifest of the whole stream so far is written to ``_manifest`` when all available files are read.
+    """
+    run = L.Run(*session.new_run_id())
     bronze, quarantine, stats = f"{root}/bronze", f"{root}/quarantine", f"{root}/_stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,18 +73,18 @@ def ingest_ratings_stream(spark: SparkSession, feed_path: str, root: str) -> Dat
         finally:
             checked.unpersist()
 
-    run_to_end(read_feed_stream(spark, feed_path), handle, f"{root}/_checkpoint")
+    run_to_end(read_feed_stream(spark, feed_path, files_per_batch), handle, f"{root}/_checkpoint")
+    if files.list_dirs(spark, stats):
+        stream_manifest(spark, root, run).coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
     return read_bronze_batches(spark, bronze)
 
 
 def read_bronze_batches(spark: SparkSession, bronze: str) -> DataFrame:
+    """The records of all batches, in one scan."""
     schema = star.valid_schema(RATING)
-    parts = [d for d in files.list_dirs(spark, bronze)]
-    frames = [read_ndjson(spark, d, schema, suffix=".gz") for d in parts]
-    out = spark.createDataFrame([], schema)
-    for f in frames:
-        out = out.unionByName(f)
-    return out
+    if not files.list_dirs(spark, bronze):
+        return spark.createDataFrame([], schema)
+    return serialize.from_wire(spark.read.schema(serialize.wire_schema(schema)).option("mode", "FAILFAST").json(bronze), schema)
 
 
 def stream_manifest(spark: SparkSession, root: str, run: L.Run) -> DataFrame:
@@ -88,7 +93,7 @@ def stream_manifest(spark: SparkSession, root: str, run: L.Run) -> DataFrame:
     total = stats.agg(
         F.sum("records_valid").cast("bigint").alias("records_valid"),
         F.sum("records_invalid").cast("bigint").alias("records_invalid"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("unexpected_fields")))).alias("unexpected_fields"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("unexpected_fields")))).alias("unexpected_fields"),
     )
     now = _dt.datetime.now(_dt.timezone.utc)
     return total.select(
@@ -110,16 +115,16 @@ def stream_manifest(spark: SparkSession, root: str, run: L.Run) -> DataFrame:
 KEPT_MOVIE = star.valid_schema(MOVIE)
 
 
-def _quarantine_stream(spark: SparkSession, feed_path: str, contract, root: str) -> None:
+def _quarantine_stream(spark: SparkSession, feed_path: str, contract, root: str, files_per_batch: int) -> None:
     """Quarantine the invalid records of a feed stream, one folder per micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _quarantine(spark, star.validated(batch, contract), f"{root}/quarantine", batch_id)
 
-    run_to_end(read_feed_stream(spark, feed_path), handle, f"{root}/_checkpoint_quarantine")
+    run_to_end(read_feed_stream(spark, feed_path, files_per_batch), handle, f"{root}/_checkpoint_quarantine")
 
 
-def dim_movie_stream(spark: SparkSession, feed_path: str, root: str) -> ChangeLog:
+def dim_movie_stream(spark: SparkSession, feed_path: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> ChangeLog:
     """Keep the movie dimension current from the movie feed read as a stream.
 
     A streaming aggregation keeps, per id, the minimum of (seq, record) in
@@ -128,8 +133,8 @@ def dim_movie_stream(spark: SparkSession, feed_path: str, root: str) -> ChangeLo
     Each micro-batch appends the ids it touched to a change log; the kept
     rows carry their genres, so the bridge follows from them.
     """
-    _quarantine_stream(spark, feed_path, MOVIE, root)
-    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path), MOVIE))
+    _quarantine_stream(spark, feed_path, MOVIE, root, files_per_batch)
+    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path, files_per_batch), MOVIE))
     fields = [f.name for f in KEPT_MOVIE.fields]
     best = valid.groupBy("id").agg(F.min(F.struct(*fields)).alias("_kept")).select("_kept.*")
     log = ChangeLog(spark, f"{root}/kept_movies", KEPT_MOVIE, ["id"])
@@ -141,7 +146,7 @@ def dim_movie_stream(spark: SparkSession, feed_path: str, root: str) -> ChangeLo
     return log
 
 
-def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str) -> ChangeLog:
+def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str, files_per_batch: int = FILES_PER_BATCH) -> ChangeLog:
     """Keep the rating fact current from the rating feed read as a stream, against ``movies`` (this run's dimension).
 
     Valid ratings of known movies (a stream-static semi join) feed a
@@ -150,8 +155,8 @@ def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, r
     arrival order or batch split.  Each micro-batch appends the keys it
     touched to a change log.
     """
-    _quarantine_stream(spark, feed_path, RATING, root)
-    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path), RATING))
+    _quarantine_stream(spark, feed_path, RATING, root, files_per_batch)
+    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path, files_per_batch), RATING))
     known = refine.keep_known(valid, movies.select("id").distinct(), "movie_id", "id")
     best = known.groupBy("user_id", "movie_id").agg(F.max(F.struct("timestamp", "rating")).alias("_kept"))
     rows = best.select("user_id", "movie_id", F.col("_kept.rating").alias("rating"), F.col("_kept.timestamp").alias("timestamp"))

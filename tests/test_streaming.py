@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from cinelake.plans import star
@@ -46,11 +48,19 @@ def test_fact_and_dimension_streams_equal_batch(spark, tiny, tmp_path):
 
 def test_ingest_stream_lands_each_record_once(spark, tiny, tmp_path):
     src = f"{tiny}/rating_feed.parquet"
+    parts = _split_feed(spark, src, str(tmp_path / "staged"), 3)
     feed = tmp_path / "ratings"
-    _split_feed(spark, src, str(feed), 2)
-    bronze = jobs.ingest_ratings_stream(spark, f"{feed}/*", str(tmp_path / "ingest"))
-    expected = star.valid_rows(star.validated(spark.read.parquet(src), RATING))
-    assert _rows(bronze) == _rows(expected)
+    for known in (parts[:2], parts[2:]):  # the second run continues where the first stopped
+        for p in known:
+            shutil.copytree(p, feed / p.rsplit("/", 1)[1])
+        bronze = jobs.ingest_ratings_stream(spark, f"{feed}/*", str(tmp_path / "ingest"), files_per_batch=1)
+    checked = star.validated(spark.read.parquet(src), RATING)
+    assert len(list((tmp_path / "ingest" / "bronze").glob("batch=*"))) == 3
+    assert _rows(bronze) == _rows(star.valid_rows(checked))
+    manifest = spark.read.json(str(tmp_path / "ingest" / "_manifest")).first()
+    assert manifest["records_valid"] == checked.filter("valid").count()
+    assert manifest["records_invalid"] == checked.filter("not valid").count()
+    assert manifest["unexpected_fields"] == sorted({f for r in checked.select("unexpected").collect() for f in r[0] or []})
 
 
 def test_change_log_compaction_keeps_the_current_rows(spark, tmp_path):
@@ -75,8 +85,6 @@ def test_change_log_compaction_keeps_the_current_rows(spark, tmp_path):
 
 
 def test_fact_stream_resumes_after_a_stop_with_new_files(spark, tiny, tmp_path):
-    import shutil
-
     ratings_src = f"{tiny}/rating_feed.parquet"
     movies_src = f"{tiny}/movie_feed.parquet"
     staged = tmp_path / "staged"
