@@ -34,7 +34,8 @@ TILE = 2048
 LEAF = 256
 PARTNERS = 4  # more of them for each document are listed only after its likeliest one was merged
 MANY = 255
-ID_BITS = 1 << 25
+KEY_BITS = 1 << 26
+ID_BITS = 1 << 24
 
 _DOC = np.uint64(52)
 _LEVEL = np.uint64(48)
@@ -80,8 +81,12 @@ def _sets(texts: pa.Array, width: int, hot: tuple[np.ndarray, np.ndarray] | None
 
 
 def _groups(sizes: np.ndarray) -> np.ndarray:
-    """Hash groups of a point: a power of two of at least twice its shingles, so that few of them share a group by chance."""
-    return 1 << np.maximum(3, np.ceil(np.log2(np.maximum(sizes, 1) * 2))).astype(np.int64)
+    """Hash groups of a point: a power of two, with one or two shingles in a group on average.
+
+    Unrelated sets then share about half of their counts by chance, which the bound still
+    tells from similar ones, and the points stay small.
+    """
+    return 1 << np.maximum(3, np.floor(np.log2(np.maximum(sizes, 1)))).astype(np.int64)
 
 
 def _points(s: Sets) -> list[bytes]:
@@ -284,7 +289,7 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         .agg(F.min("same").alias("low"), F.max("same").alias("high"))
         .where("low != high")
     )
-    shared = spark.sparkContext.broadcast(common.membership_bits(meeting, "h"))
+    shared = spark.sparkContext.broadcast(common.membership_bits(meeting, "h", KEY_BITS))
 
     def points(batch: pa.RecordBatch) -> Iterator[dict]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
