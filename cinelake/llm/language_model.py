@@ -5,7 +5,8 @@ most frequent words are classes of their own, all others are grouped by how they
 context vector is the sum of the vectors of the preceding words, each scaled by a vector of
 its distance; its product with all class vectors, normalised, gives their probabilities.
 Within a class, words are as likely as they are frequent in the training texts. Training is
-by noise-contrastive estimation, in numpy.
+by noise-contrastive estimation, in numpy, over every training text: partitions learn side
+by side and their networks are averaged after each pass.
 
 Word counts cover all training texts and grow with them. Frequent words are looked up from
 a table of fixed size; the others are joined.
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ CLASSES = OWN_CLASS + ENDINGS
 START = CLASSES  # the context before a text
 CONTEXT = 4
 DIMENSIONS = 24
-TRAIN_DOCS = 3000
 NOISE = 12
+PASSES = 2
+PART_TOKENS = 1 << 20  # fewer would teach a network of their own too little to average it
 END = np.int64(1)  # stands for the end of a text, in place of a word's hash
 
 
@@ -44,15 +47,20 @@ class Network:
     target: np.ndarray
     bias: np.ndarray
 
+    def parts(self) -> tuple[np.ndarray, ...]:
+        return self.context, self.distance, self.target, self.bias
+
     def represent(self, before: np.ndarray) -> np.ndarray:
         """Context vectors for rows of preceding classes, nearest first."""
-        return (self.context[before] * self.distance[None]).sum(1)
+        return sum((self.context * self.distance[k]).take(before[:, k], 0) for k in range(CONTEXT))
 
     def log_probabilities(self, before: np.ndarray) -> np.ndarray:
         """Natural log-probabilities of all classes, each row summing to one."""
-        scores = self.represent(before) @ self.target.T + self.bias
+        scores = self.represent(before) @ self.target.T
+        scores += self.bias
         scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores
 
 
 @dataclass(frozen=True)
@@ -124,49 +132,110 @@ def lexicon(counts: DataFrame, size: int) -> Lexicon:
 def _before(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The classes of the ``CONTEXT`` tokens before each token of the same document, nearest first."""
     place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = np.full((len(classes), CONTEXT), START)
+    out = np.full((len(classes), CONTEXT), START, np.uint8)
     for k in range(min(CONTEXT, len(classes) - 1)):
         out[k + 1 :, k] = np.where(place[k + 1 :] > k, classes[: len(classes) - k - 1], START)
     return out
 
 
-def train(classes: np.ndarray, lengths: np.ndarray, seed: int = 1, passes: int = 2, batch: int = 512) -> Network:
-    """Fit the network by telling true next classes from ``NOISE`` drawn by their frequency."""
+def _sums(classes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each of ``n`` classes."""
+    order = np.argsort(classes, kind="stable")
+    own = classes[order]
+    starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    out = np.zeros((n, rows.shape[1]), np.float32)
+    out[own[starts]] = np.add.reduceat(rows.take(order, 0), starts, axis=0)
+    return out
+
+
+def untrained(share: np.ndarray, seed: int = 1) -> Network:
+    """A network that knows only how frequent each class is."""
     rng = np.random.default_rng(seed)
-    share = (np.bincount(classes, minlength=CLASSES) + 0.5) / (len(classes) + 0.5 * CLASSES)
     context, target = (rng.normal(0, 0.1, (n, DIMENSIONS)).astype(np.float32) for n in (CLASSES + 1, CLASSES))
-    distance, bias = np.ones((CONTEXT, DIMENSIONS), np.float32), np.log(share).astype(np.float32)
-    speed = [np.full_like(x, 1e-6) for x in (context, distance, target, bias)]
-    before, noise_level = _before(classes, lengths), np.log(NOISE * share).astype(np.float32)
-    upto = np.cumsum(share)
+    return Network(context, np.ones((CONTEXT, DIMENSIONS), np.float32), target, np.log(share).astype(np.float32))
+
+
+def learn(net: Network, speed: list[np.ndarray], share: np.ndarray, classes: np.ndarray, lengths: np.ndarray, rng: np.random.Generator) -> None:
+    """Go once over some texts and improve ``net`` in place by telling true next classes from ``NOISE`` drawn by their frequency.
+
+    ``speed`` holds the squared gradients summed so far, which shorten the steps.
+    """
+    classes = classes.astype(np.uint8)
+    before, noise_level, upto = _before(classes, lengths), np.log(NOISE * share).astype(np.float32), np.cumsum(share)
+    context, distance, target, bias = net.parts()
+    steps = max(1, len(classes) // 2048, min(32, len(classes) // 512))
+    for rows in np.array_split(rng.permutation(len(classes)), steps):
+        own, truth = before.take(rows, 0), classes[rows]
+        hidden = net.represent(own)
+        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), CLASSES - 1)  # shared by the rows of a batch
+        level, true_target = bias - noise_level, target.take(truth, 0)
+        true_score = np.einsum("ij,ij->i", hidden, true_target) + level[truth]
+        noise_score = hidden @ target[noise].T + level[noise]
+        up = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
+        down = -1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
+        to_hidden = up[:, None] * true_target + down @ target[noise]
+        to_target, to_bias = _sums(truth, up[:, None] * hidden, CLASSES), np.bincount(truth, up, CLASSES).astype(np.float32)
+        np.add.at(to_target, noise, down.T @ hidden)
+        np.add.at(to_bias, noise, down.sum(0))
+        by_distance = [_sums(own[:, k], to_hidden, CLASSES + 1) for k in range(CONTEXT)]
+        to_context = sum(s * distance[k] for k, s in enumerate(by_distance))
+        to_distance = np.stack([(s * context).sum(0) for s in by_distance])
+        for value, grad, fast in zip(net.parts(), (to_context, to_distance, to_target, to_bias), speed):
+            fast += grad * grad
+            value += 0.1 * grad / np.sqrt(fast)
+
+
+def _share(class_tokens: np.ndarray) -> np.ndarray:
+    """How likely each class is, by its tokens; none is impossible."""
+    return (class_tokens + 0.5) / (class_tokens.sum() + 0.5 * CLASSES)
+
+
+def train(classes: np.ndarray, lengths: np.ndarray, seed: int = 1, passes: int = PASSES) -> Network:
+    """Fit a network to texts held in memory."""
+    share, rng = _share(np.bincount(classes, minlength=CLASSES)), np.random.default_rng(seed)
+    net = untrained(share, seed)
+    speed = [np.full_like(x, 1e-6) for x in net.parts()]
     for _ in range(passes):
-        for rows in np.array_split(rng.permutation(len(classes)), max(1, len(classes) // batch)):
-            own = before[rows]
-            parts = context[own]
-            hidden = (parts * distance[None]).sum(1)
-            noise = np.minimum(np.searchsorted(upto, rng.random(NOISE)), CLASSES - 1)  # shared by the rows of a batch
-            truth = classes[rows]
-            true_score = (hidden * target[truth]).sum(1) + bias[truth] - noise_level[truth]
-            noise_score = hidden @ target[noise].T + bias[noise] - noise_level[noise]
-            up = 1 / (1 + np.exp(np.clip(true_score, -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(noise_score, -30, 30)))
-            to_hidden = up[:, None] * target[truth] + down @ target[noise]
-            grads = [np.zeros_like(x) for x in (context, distance, target, bias)]
-            one_hot = np.zeros((len(rows), CLASSES), np.float32)
-            one_hot[np.arange(len(rows)), truth] = up
-            grads[2] += one_hot.T @ hidden
-            np.add.at(grads[2], noise, down.T @ hidden)
-            grads[3] += one_hot.sum(0)
-            np.add.at(grads[3], noise, down.sum(0))
-            for k in range(CONTEXT):
-                which = np.zeros((len(rows), CLASSES + 1), np.float32)
-                which[np.arange(len(rows)), own[:, k]] = 1
-                grads[0] += which.T @ (to_hidden * distance[k])
-                grads[1][k] = (to_hidden * parts[:, k]).sum(0)
-            for value, grad, fast in zip((context, distance, target, bias), grads, speed):
-                fast += grad * grad
-                value += 0.1 * grad / np.sqrt(fast)
-    return Network(context, distance, target, bias)
+        learn(net, speed, share, classes, lengths, rng)
+    return net
+
+
+def train_all(coded: DataFrame, class_tokens: np.ndarray, passes: int = PASSES) -> Network:
+    """Fit a network to all texts of a table of ``classes`` (a byte per token) and ``lengths`` (64-bit, per text).
+
+    In each pass every partition goes over its own texts, starting from the same network.
+    The results are averaged, each parameter weighted by its squared gradients: what few
+    partitions have seen is not watered down by the others. Only sums of the network's
+    fixed size leave the executors' side.
+    """
+    share, shapes = _share(class_tokens), [(CLASSES + 1, DIMENSIONS), (CONTEXT, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,)]
+    ends = np.cumsum([np.prod(x) for x in shapes])
+    values = np.concatenate([x.ravel() for x in untrained(share).parts()])
+    speed = np.full_like(values, 1e-6)
+    parts = coded.coalesce(max(1, int(class_tokens.sum()) // PART_TOKENS))
+
+    def shaped(flat: np.ndarray) -> list[np.ndarray]:
+        return [x.reshape(shape) for x, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+    for number in range(passes if class_tokens.sum() else 0):
+        start = coded.sparkSession.sparkContext.broadcast((values, speed))
+
+        def run(batches: Iterator[pa.RecordBatch], start=start, number=number) -> Iterator[pa.RecordBatch]:
+            own, fast = (x.copy() for x in start.value)
+            net, rng = Network(*shaped(own)), np.random.default_rng([number, TaskContext.get().partitionId()])
+            for batch in batches:
+                for classes, lengths in zip(*(batch.column(k) for k in ("classes", "lengths"))):
+                    learn(net, shaped(fast), share, np.frombuffer(classes.as_buffer(), np.uint8), np.frombuffer(lengths.as_buffer(), np.int64), rng)
+            gain = (fast - start.value[1]).astype(float)
+            yield pa.RecordBatch.from_pydict({"k": np.arange(len(own)), "gain": gain, "value": gain * own, "square": gain * gain})
+
+        sums = parts.mapInArrow(run, "k long, gain double, value double, square double").groupBy("k").agg(*(F.sum(c).alias(c) for c in ("gain", "value", "square")))
+        k, gain, value, square = (c.to_numpy() for c in sums.toArrow().columns)
+        k, gain, value, square = (c[gain > 0] for c in (k, gain, value, square))
+        values, speed = values.copy(), speed.copy()
+        values[k] = value / gain
+        speed[k] += square / gain
+    return Network(*shaped(values))
 
 
 def score(docs: DataFrame, learn, id_column: str = "doc_id", text_column: str = "text", table_words: int = TABLE_WORDS) -> DataFrame:
@@ -176,9 +245,9 @@ def score(docs: DataFrame, learn, id_column: str = "doc_id", text_column: str =
     ``docs``: ``id_column``, ``n_tokens`` (words and one end), ``n_known`` (tokens found in
     the training texts), ``train_tokens``, ``base_score`` and ``score``. A null or empty text
     is its end alone. A word never seen in training counts as one event, as likely as words
-    seen once. The network is trained on the ``TRAIN_DOCS`` training texts with the lowest
-    id hashes; everything else uses all of them. Rows that repeat an id get one row each,
-    with the mean of their figures. Other columns are ignored.
+    seen once. Rows that repeat an id get one row each, with the mean of their figures.
+    Other columns are ignored. As partitions learn apart, ``score`` depends slightly on how
+    the training texts are spread over them.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = common.stored(count_words(source.where("learn")))
@@ -189,12 +258,13 @@ def score(docs: DataFrame, learn, id_column: str = "doc_id", text_column: str =
         return (np.where(found, known_words.value.classes[at], endings) if len(known_words.value.classes) else endings), at, found
 
     known_words = docs.sparkSession.sparkContext.broadcast(known)  # ``table_words`` at most
-    texts = source.where("learn").select("text", F.xxhash64("id", "text").alias("h")).orderBy("h").limit(TRAIN_DOCS).select("text").toArrow()["text"].combine_chunks()
-    sample = [(classes_of(h, e)[0], n) for h, e, n in _tokens(texts)] if len(texts) else []
-    if sample:
-        network = train(np.concatenate([c for c, _ in sample]), np.concatenate([n for _, n in sample]))
-    else:
-        network = train(np.zeros(1, np.int64), np.ones(1, np.int64))
+
+    def code(batch: pa.RecordBatch) -> Iterator[dict]:
+        for hashes, endings, lengths in _tokens(batch.column(0)):
+            yield {"classes": pa.array([classes_of(hashes, endings)[0].astype(np.uint8).tobytes()], pa.binary()), "lengths": pa.array([lengths.astype(np.int64).tobytes()], pa.binary())}
+
+    coded = common.stored(common.arrow_map(source.where("learn").select("text"), code, "classes binary, lengths binary"))
+    network = train_all(coded, known.class_tokens)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -205,8 +275,8 @@ def score(docs: DataFrame, learn, id_column: str = "doc_id", text_column: str =
         for hashes, endings, lengths in _tokens(batch.column(1)):
             classes, at, found = classes_of(hashes, endings)
             before, chosen = _before(classes, lengths), np.empty(len(classes))
-            for a in range(0, len(classes), 4096):
-                b = min(a + 4096, len(classes))
+            for a in range(0, len(classes), 512):
+                b = min(a + 512, len(classes))
                 chosen[a:b] = net.log_probabilities(before[a:b])[np.arange(b - a), classes[a:b]]
             model = chosen / np.log(10) - spread[classes]
             doc = np.repeat(np.arange(len(lengths)), lengths)

@@ -48,6 +48,18 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(net.log_probabilities(lm._before(classes, np.full(50, 100))[:500])).sum(1) == pytest.approx(1, abs=1e-4)
 
 
+def test_every_training_text_shapes_the_network(spark, monkeypatch):
+    """A rare pattern in a few of many texts, in one partition, is learnt as well."""
+    monkeypatch.setattr(lm, "PART_TOKENS", 1 << 17)
+    common, rare = np.tile([5, 6], 50), np.tile([7, 8, 9], 33)
+    rows = [(bytes(rare.tolist() if i >= 5950 else common.tolist()), np.array([99 if i >= 5950 else 100]).tobytes()) for i in range(6000)]
+    coded = spark.createDataFrame(rows, "classes binary, lengths binary").repartitionByRange(4, "classes")
+    tokens = np.bincount(common, minlength=lm.CLASSES) * 5950.0 + np.bincount(rare, minlength=lm.CLASSES) * 50.0
+    net = lm.train_all(coded, tokens)
+    after = net.log_probabilities(np.array([[7, 9, 8, 7], [8, 7, 9, 8], [5, 6, 5, 6]]))
+    assert after.argmax(1).tolist() == [8, 9, 6]
+
+
 def test_without_training_texts(spark):
     df = spark.createDataFrame([(1, "a b")] * 2, "doc_id long, text string")
     assert [(r.n_tokens, r.n_known, r.base_score) for r in lm.score(df, F.lit(False)).collect()] == [(3, 0, 0)] * 2
