@@ -32,7 +32,7 @@ _STOP[list(b".!?\n")] = True
 
 @dataclass(frozen=True)
 class Model:
-    """A weight per hashed word or stem, and the score of a sentence without any."""
+    """A weight per hashed word or stem, and what is added to their sum in a sentence."""
 
     weights: np.ndarray
     bias: float
@@ -143,7 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``offending``, the sentences likelier toxic than not.
 
-    A text without letters, empty or null scores 0. Only the text is looked at. All other
+    A sentence without any weighted word is clean for certain, so that length alone makes no
+    text toxic. A text without letters, empty or null scores 0. Only the text is looked at. All other
     columns stay; where one has a new column's name, the new one gets a trailing underscore.
     """
     names = [common.new_name(docs, k) for k in ("score", "predicted", "offending")]
@@ -155,8 +156,10 @@ def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame
         weights, bias = shared.value.weights, shared.value.bias
         for s in words.slices(batch.column(batch.schema.get_field_index(text_column)), _NO_LETTER):
             found = sentences(s)
-            z = bias + np.bincount(found.sentence, weights[found.features].sum(0), len(found.doc))
-            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            own_weights = weights[found.features]
+            z = bias + np.bincount(found.sentence, own_weights.sum(0), len(found.doc))
+            telling = np.bincount(found.sentence, (own_weights != 0).any(0), len(found.doc)) > 0
+            p = np.where(telling, 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0)
             scores.append(-np.expm1(np.bincount(found.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), s.n_docs)))
             own: list[list[str]] = [[] for _ in range(s.n_docs)]
             for i in np.flatnonzero(p >= 0.5).tolist():

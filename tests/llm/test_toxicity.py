@@ -33,6 +33,15 @@ def test_held_out_documents_and_sentences(spark):
     assert [found[i].score_ for i in (-1, -2, -3)] == [0, 0, 0]
 
 
+def test_length_alone_is_not_toxic(spark):
+    """The texts are made up for the test."""
+    rows = invented(1500, 2)
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    clean = "A quiet day by the river. " * 100_000
+    found = toxicity.score(spark.createDataFrame([(1, clean), (2, clean + "You grumb.")], "doc_id long, text string"), model)
+    assert {r.doc_id: (r.predicted, r.offending) for r in found.collect()} == {1: (0, []), 2: (1, ["You grumb"])}
+
+
 def test_nothing_to_learn(spark):
     df = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.train(df, spark.createDataFrame([], "doc_id long, toxic int"))
