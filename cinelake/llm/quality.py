@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.llm import common, words
 
 LEAST = 8
-MAX_COVERED_PERCENT = 50
+#: Sound texts stay below it; the rule on three-word runs allows 50 percent, and all passages are made of such runs.
+MAX_COVERED_PERCENT = 30
 MAX_REPEAT_WORDS = 100
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True

@@ -62,3 +62,11 @@ def test_verdicts(spark):
     rows = {r.doc_id: (r.base_failed, r.kept_) for r in quality.rate(df).collect()}
     assert rows == {1: (False, True), 2: (True, False), 3: (True, False), 4: (True, False)}
     assert quality.rate(df.limit(0)).collect() == []
+
+
+def test_short_repeated_passages_alone_reject(spark):
+    """40 percent of the words lie in passages of 20 words, which no other rule forbids."""
+    w = [f"w{i}" for i in range(160)]
+    text = " ".join(w[:20] + w[40:100] + w[:20] + w[20:40] + w[100:160] + w[20:40])
+    row = quality.rate(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.n_words, row.n_passage_words, row.longest_passage, row.base_failed, row.kept) == (200, 80, 20, False, False)
