@@ -205,7 +205,7 @@ def train_all(coded: DataFrame, class_tokens: np.ndarray, passes: int = PASSES)
 
     In each pass every partition goes over its own texts, starting from the same network.
     The results are averaged, each parameter weighted by its squared gradients: what few
-    partitions have seen is not watered down by the others. Only sums of the network's
+    partitions have seen is watered down less by the others. Only sums of the network's
     fixed size leave the executors' side.
     """
     share, shapes = _share(class_tokens), [(CLASSES + 1, DIMENSIONS), (CONTEXT, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,)]

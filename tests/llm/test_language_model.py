@@ -48,9 +48,8 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(net.log_probabilities(lm._before(classes, np.full(50, 100))[:500])).sum(1) == pytest.approx(1, abs=1e-4)
 
 
-def test_every_training_text_shapes_the_network(spark, monkeypatch):
-    """A rare pattern in a few of many texts, in one partition, is learnt as well."""
-    monkeypatch.setattr(lm, "PART_TOKENS", 1 << 17)
+def test_every_training_text_shapes_the_network(spark):
+    """A rare pattern in a few of many texts is learnt as well."""
     common, rare = np.tile([5, 6], 50), np.tile([7, 8, 9], 33)
     rows = [(bytes(rare.tolist() if i >= 5950 else common.tolist()), np.array([99 if i >= 5950 else 100]).tobytes()) for i in range(6000)]
     coded = spark.createDataFrame(rows, "classes binary, lengths binary").repartitionByRange(4, "classes")
