@@ -5,8 +5,8 @@ language hold. Their sums per source and per language give smoothed term rates i
 and two groups differ by the sum of ``(p - q)**2 / q`` over all terms. Terms that a group never
 uses all have the same rate there, so only the terms that occur are ever paired.
 
-The vocabulary is learnt in slices of the terms by hash, each small enough for the driver and
-for a broadcast, however many terms the corpus has.
+The vocabulary stays a table: the terms that three documents share grow with the corpus, too
+many for one machine to hold.
 """
 
 from __future__ import annotations
@@ -15,69 +15,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake import session
-from cinelake.llm import common
+from cinelake.llm import common, words
 
 MIN_DOCS = 3
 TOP = 200
 UNIT = 1_000_000_000
-SLICE_TERMS = 1 << 19
-MAX_VOCABULARY = (1 << 31) - 1
-NOT_A_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_END = "\x00"
+SLICE_BYTES = 1 << 22
 
+_NOT_IN_TERM = np.zeros(256, bool)
+_NOT_IN_TERM[:0x80] = True
+_NOT_IN_TERM[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
 
-def _terms(docs: DataFrame, lang: str, source: str, text: str) -> DataFrame:
-    """``lang``, ``source`` and ``terms`` of every document; each term carries its language behind a null character."""
 
-    def given(name: str) -> Column:
-        return F.coalesce(F.col(name).cast("string"), F.lit(""))
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The text from each start to its end, with A-Z read as a-z."""
+    stops = np.cumsum(ends - starts)
+    where = np.repeat(ends - stops, ends - starts) + np.arange(stops[-1] if len(stops) else 0)
+    offsets = np.concatenate([[0], stops]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(words.LOWER[data[where]]))
 
-    named = docs.select(given(lang).alias("lang"), given(source).alias("source"), F.split(common.ascii_lower(given(text)), NOT_A_TERM).alias("t"))
-    own = F.transform(F.filter("t", lambda t: t != ""), lambda t: F.concat(t, F.lit(_END), F.col("lang")))
-    return named.select("lang", "source", own.alias("terms"))
 
+def count_vectors(batch: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse count vectors of some documents: document, term hash, count, and a word that is the term, per entry."""
+    hashes = batch.hashes()
+    order = np.argsort(hashes, kind="stable")  # words come by document, so each term's documents stay in order
+    term, doc = hashes[order], batch.doc[order]
+    starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])])) if len(order) else order
+    return doc[starts], term[starts], np.diff(np.append(starts, len(order))), order[starts]
 
-def _summed(vectors: DataFrame) -> DataFrame:
-    """The sum of the sparse ``vector`` column per language and source: ``(lang, source, term, n)`` with the term's number."""
+
+def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """How often each group uses each term that ``min_docs`` documents of its language hold.
+
+    Takes ``lang``, ``source`` and ``text`` without nulls. Returns ``(lang, source, term, n, lang_n,
+    first)``: the uses in the group and in the language, and whether this is the term's first group.
+    """
 
     def add(batch: pa.RecordBatch) -> Iterator[dict]:
-        names = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
-        groups: dict[tuple, int] = {}
-        group = np.array([groups.setdefault((x["lang"], x["source"]), len(groups)) for x in names])
-        vector = batch.column("vector")
-        indices, counts = vector.field("indices"), vector.field("values")
-        sizes = np.diff(indices.offsets.to_numpy())
-        start, end = indices.offsets[0].as_py(), indices.offsets[-1].as_py()
-        key = np.repeat(group << 32, sizes) | indices.values.to_numpy()[start:end]
-        start, end = counts.offsets[0].as_py(), counts.offsets[-1].as_py()
-        found, at = np.unique(key, return_inverse=True)
-        lang, source = (pa.array([g[k] for g in groups], pa.string()) for k in (0, 1))
-        where = pa.array(found >> 32)
-        yield {"lang": lang.take(where), "source": source.take(where), "term": found & 0xFFFFFFFF, "n": np.bincount(at, counts.values.to_numpy()[start:end], len(found)).astype(np.int64)}
-
-    return common.arrow_map(vectors, add, "lang string, source string, term long, n long").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-
-
-def term_counts(terms: DataFrame, folder: str, min_docs: int = MIN_DOCS, slice_terms: int = SLICE_TERMS) -> DataFrame:
-    """``(lang, source, term, n)``: how often each group uses each term that ``min_docs`` documents of its language hold."""
-    spark = terms.sparkSession
-    distinct = terms.select(F.explode("terms").alias("t")).agg(F.approx_count_distinct("t", 0.02).alias("n")).first()["n"]
-    slices = 1 + int(distinct * 1.1) // slice_terms
-    # A term that no document holds keeps the vocabulary from being empty, which the vectorizer refuses.
-    always = spark.range(min_docs).select(F.array(F.lit(_END)).alias("terms"))
-    for k in range(slices):
-        own = terms if slices == 1 else terms.withColumn("terms", F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(slices)) == k))
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=MAX_VOCABULARY).fit(own.select("terms").union(always))
-        words = pa.table({"term": pa.array(range(len(model.vocabulary)), pa.int64()), "word": pa.array(model.vocabulary, pa.string())})
-        sums = _summed(model.transform(own).select("lang", "source", "vector"))
-        named = sums.join(F.broadcast(spark.createDataFrame(words)), "term")
-        named.select("lang", "source", F.substring_index("word", _END, 1).alias("term"), "n").write.parquet(f"{folder}/slice={k}")
-    return spark.read.schema("lang string, source string, term string, n long").parquet(*[f"{folder}/slice={k}" for k in range(slices)])
+        lang, source = (batch.column(k).dictionary_encode() for k in ("lang", "source"))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        for s in words.slices(batch.column("text"), _NOT_IN_TERM, SLICE_BYTES):
+            doc, term, count, word = count_vectors(s)
+            own = group[s.first + doc]
+            _, first, at = np.unique(words.mix(term + own.astype(np.uint64)), return_index=True, return_inverse=True)
+            where, word = own[first], word[first]
+            yield {
+                "lang": lang.dictionary.take(pa.array(where // len(source.dictionary))),
+                "source": source.dictionary.take(pa.array(where % len(source.dictionary))),
+                "term": _strings(s.data, s.starts[word], s.ends[word]),
+                "docs": np.bincount(at, minlength=len(first)),
+                "n": np.bincount(at, count, len(first)).astype(np.int64),
+            }
+
+    sums = common.arrow_map(docs, add, "lang string, source string, term string, docs long, n long").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    of_term = Window.partitionBy("lang", "term")
+    both = sums.select("lang", "source", "term", "n", F.sum("docs").over(of_term).alias("docs"), F.sum("n").over(of_term).alias("lang_n"), (F.row_number().over(of_term.orderBy("source")) == 1).alias("first"))
+    return both.where(F.col("docs") >= min_docs).drop("docs")
 
 
 def _rate(n: Column, total: Column, vocabulary: Column) -> Column:
@@ -105,18 +102,25 @@ def audit(docs: DataFrame, lang_column: str = "lang", source_column: str = "sour
     spark = docs.sparkSession
     session.checkpoint_dir(spark)
     folder = session.workspace(spark, "source-divergence")
-    _terms(docs, lang_column, source_column, text_column).write.parquet(f"{folder}/terms")
-    terms = spark.read.parquet(f"{folder}/terms")
-    counts = term_counts(terms, f"{folder}/counts", min_docs)
+    columns = {"lang": lang_column, "source": source_column, "text": text_column}
+    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k) for k, c in columns.items()])
+    term_counts(docs, min_docs).write.parquet(folder)
+    counts = spark.read.parquet(folder)
 
-    of_term = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    of_lang = of_term.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("vocabulary"))
+    of_lang = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("first").alias("vocabulary"))
     of_group = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("used"))
     zero = F.lit(0).cast("long")
-    groups = terms.select("lang", "source").distinct().join(of_group, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0)
+    groups = docs.select("lang", "source").distinct().join(of_group, ["lang", "source"], "left").join(of_lang, "lang", "left").na.fill(0)
     rest = F.when(F.col("vocabulary") > 0, _rate(zero, F.col("total"), F.col("vocabulary")))
     groups = common.stored(groups.withColumn("rest", rest))
-    rated = common.stored(counts.join(groups, ["lang", "source"]).select("lang", "source", "term", "n", "rest", _rate(F.col("n"), F.col("total"), F.col("vocabulary")).alias("p")))
+    rated = counts.join(groups, ["lang", "source"]).select(
+        "lang",
+        "source",
+        "term",
+        "rest",
+        _rate(F.col("n"), F.col("total"), F.col("vocabulary")).alias("p"),
+        _rate(F.col("lang_n"), F.col("lang_total"), F.col("vocabulary")).alias("usual"),
+    )
 
     other = groups.select("lang", F.col("source").alias("item"), F.col("rest").alias("item_rest"), F.col("used").alias("item_used"))
     apart = F.col("source") != F.col("item")
@@ -138,8 +142,7 @@ def audit(docs: DataFrame, lang_column: str = "lang", source_column: str = "sour
     both = shared.select("lang", "source", "item", (_apart(p, q) - _apart(p, q0) - _apart(p0, q) + _apart(p0, q0)).alias("value"))
     pairs = unused.union(one_sided).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    usual = of_term.join(of_lang, "lang").select("lang", "term", _rate(F.col("n"), F.col("lang_total"), F.col("vocabulary")).alias("q"))
-    telling = rated.join(usual, ["lang", "term"]).where("p > q").select("lang", "source", F.col("term").alias("item"), _apart(F.col("p"), F.col("q")).alias("value"))
+    telling = rated.where("p > usual").select("lang", "source", F.col("term").alias("item"), _apart(F.col("p"), F.col("usual")).alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [df.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank")) for part, df in (("pair", pairs), ("term", telling))]

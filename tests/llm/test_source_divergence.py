@@ -58,14 +58,6 @@ def test_values_match_plain_loops(spark):
     assert sorted(map(tuple, source_divergence.audit(df, top=4).collect())) == by_hand(rows, 3, 4)
 
 
-def test_slices_of_the_vocabulary_give_the_same_counts(spark, tmp_path):
-    df = spark.createDataFrame(made_rows(), "lang string, source string, text string")
-    terms = source_divergence._terms(df, "lang", "source", "text")
-    whole, cut = (source_divergence.term_counts(terms, str(tmp_path / str(n)), 3, n) for n in (1 << 19, 7))
-    assert len(cut.inputFiles()) > len(whole.inputFiles())
-    assert sorted(whole.collect()) == sorted(cut.collect())
-
-
 def test_empty_table(spark):
     df = spark.createDataFrame([], "lang string, source string, text string")
     assert source_divergence.audit(df).isEmpty()
