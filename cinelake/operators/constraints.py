@@ -2,7 +2,7 @@
 
 Plain Parquet tables cannot enforce keys, so the warehouse checks every merged
 table before it is published.  Each check is one aggregation or anti join
-and returns counts only; violations can be listed separately.
+and returns counts only; :func:`violating_rows` lists the rows behind them.
 """
 
 from __future__ import annotations
@@ -110,6 +110,14 @@ def unique_check(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFr
     return _union(parts)
 
 
+def column_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """Column, rule name and the condition that breaks it; a null breaks only ``not_null``, NaN breaks ``range``."""
+    rules = [(c, "not_null", F.col(c).isNull()) for c in spec.not_null]
+    rules += [(c, "max_length", F.char_length(F.col(c)) > F.lit(limit)) for c, limit in spec.max_length.items()]
+    rules += [(c, "range", (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))) for c, (lo, hi) in spec.ranges.items()]
+    return rules
+
+
 def column_constraint_check(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
     """Per table, column and rule: rows that break it.  A null passes every rule but ``not_null``.
 
@@ -117,13 +125,7 @@ def column_constraint_check(tables: dict[str, DataFrame], specs: list[TableSpec]
     """
     parts = []
     for spec in specs:
-        rules: list[tuple[str, str, Column]] = []
-        for c in spec.not_null:
-            rules.append((c, "not_null", F.col(c).isNull()))
-        for c, limit in spec.max_length.items():
-            rules.append((c, "max_length", F.char_length(F.col(c)) > F.lit(limit)))
-        for c, (lo, hi) in spec.ranges.items():
-            rules.append((c, "range", (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))))
+        rules = column_rules(spec)
         if not rules:
             continue
         counts = tables[spec.name].agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
@@ -162,6 +164,38 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFram
     return child.filter(F.col(fk.column).isNotNull()).join(keys, F.col(fk.column) == F.col("_parent_key"), "left_anti")
 
 
+def violating_rows(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
+    """Every row that breaks a rule of its table: ``(table_name, rule, columns, row_key, rows)``.
+
+    ``rule`` is ``not_null``, ``max_length``, ``range``, ``foreign_key``, ``unique`` or
+    ``primary_key`` and ``columns`` the constrained columns, joined by commas. ``row_key`` is
+    the primary key of the breaking rows as text, a null written ``null``; ``rows`` is how many
+    have it. A row counts under each rule that it breaks. The totals equal those of the checks.
+
+    Repeated values are counted per key before they are compared, so a value that many rows
+    share is never gathered in one task.
+    """
+    parts = []
+    for spec in specs:
+        key = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in spec.key])
+        rows = tables[spec.name].withColumn("_row_key", key)
+
+        def found(broken: DataFrame, rule: str, columns: tuple[str, ...], n: Column = F.lit(1), name: str = spec.name) -> DataFrame:
+            return broken.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(",".join(columns)).alias("columns"), F.col("_row_key").alias("row_key"), n.alias("rows"))
+
+        rules = column_rules(spec)
+        if rules:
+            broken = F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("columns"))) for c, rule, cond in rules]))
+            parts.append(rows.select(F.lit(spec.name).alias("table_name"), F.col("_row_key").alias("row_key"), F.lit(1).alias("rows"), F.inline(broken)).select("table_name", "rule", "columns", "row_key", "rows"))
+        for fk in spec.foreign:
+            parts.append(found(orphan_rows(rows, tables[fk.parent], fk), "foreign_key", (fk.column,)))
+        for rule, columns in [("primary_key", spec.key), *(("unique", u) for u in spec.unique)]:
+            per_key = rows.filter(~_any_null(columns)).groupBy(*columns, "_row_key").agg(F.count(F.lit(1)).alias("_n"))
+            repeated = per_key.groupBy(*columns).agg(F.sum("_n").alias("_all")).filter("_all > 1")
+            parts.append(found(per_key.join(repeated, list(columns), "left_semi"), rule, columns, F.col("_n")))
+    return _union(parts).groupBy("table_name", "rule", "columns", "row_key").agg(F.sum("rows").alias("rows"))
+
+
 def violation_count(report: DataFrame, columns: list[str]) -> int:
     """Total of the given count columns over a check report (a handful of rows)."""
     total = report.agg(F.sum(sum((F.coalesce(F.col(c), F.lit(0)) for c in columns), F.lit(0))).alias("t")).first()["t"]

@@ -18,7 +18,7 @@ code ``malformed_json`` on the pseudo-field ``_record``.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field as dc_field
+from dataclasses import dataclass, field as dc_field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Field:
     """One declared field of a record.
 
     ``rule`` is one of ``integer`` (whole number within ``lo``..``hi``),
-    ``text`` (string of ``min_len``..``max_len`` code points), ``http_date``,
+    ``text`` (string of ``min_len``..``max_len`` code points), ``http_date`` (with ``iso`` also ``yyyy-mm-dd``),
     ``decimal`` (exact number within ``lo``..``hi`` with at most ``scale``
     decimals, typed as ``decimal(precision, scale)``), ``datetime`` (epoch number or ISO-8601 text) and ``records``
     (a list whose elements follow the ``element`` contract).
@@ -64,6 +64,7 @@ class Field:
     scale: int = 0
     precision: int = 38
     element: "Contract | None" = None
+    iso: bool = False
 
     def spark_type(self) -> T.DataType:
         if self.rule == "integer":
@@ -95,6 +96,10 @@ class Contract:
     def field_names(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def corrected(self, name: str, **changes) -> "Contract":
+        """This contract with other settings for one field, as a source that changed its rules needs."""
+        return replace(self, fields=tuple(replace(f, **changes) if f.name == name else f for f in self.fields))
+
     def record_type(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.spark_type()) for f in self.fields])
 
@@ -140,7 +145,8 @@ def _stage_values(spec: Field, get: Getter) -> dict[str, Column]:
     if spec.rule == "text":
         return {"len": F.char_length(t)}
     if spec.rule == "http_date":
-        return {"p": temporal.parse_http_date(t)}
+        parsed = temporal.parse_http_date(t)
+        return {"p": F.coalesce(parsed, temporal.coerce_date(t)) if spec.iso else parsed}
     if spec.rule == "records":
         assert spec.element is not None
         return {"e": _element_analysis(spec.element, get("v"), k)}

@@ -150,6 +150,17 @@ def genre_catalog(movies: DataFrame) -> DataFrame:
     return movies.select(F.inline("genres")).select("id", "name").distinct()
 
 
+def unvalidated_star(movies: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
+    """The source tables in the place of the warehouse's, as a load without validation would find them."""
+    links = movies.select(F.col("id").alias("movie_id"), F.inline("genres")).select("movie_id", F.col("id").alias("genre_id"))
+    return {
+        "warehouse_genres": genre_catalog(movies),
+        "warehouse_movies": movies,
+        "warehouse_movie_genres": links.distinct(),
+        "warehouse_ratings": ratings,
+    }
+
+
 def movie_lookup(movies: DataFrame, movie_id: int) -> DataFrame:
     """The movie with ``movie_id`` and the smallest line number; empty when unknown."""
     hits = movies.filter(F.col("id") == F.lit(movie_id))

@@ -3,7 +3,7 @@
 The load merges each silver table into its warehouse table by key, stages
 the merged versions, checks keys and constraints on all of them, and
 commits all four together only when nothing is violated.  Analytics read
-the committed tables.
+the merged tables, so they describe the run's own data even if its load was refused.
 """
 
 from __future__ import annotations
@@ -119,6 +119,7 @@ class LoadResult:
     published: bool
     violations: dict[str, int]
     refused: list[str]
+    staged: dict[str, str]
 
 
 def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) -> LoadResult:
@@ -155,7 +156,7 @@ def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) ->
                 ok,
             )
         )
-    return LoadResult(spark.createDataFrame(rows, LOAD_SCHEMA), ok, violations, refused)
+    return LoadResult(spark.createDataFrame(rows, LOAD_SCHEMA), ok, violations, refused, staged)
 
 
 def change_feed(before: dict[str, DataFrame], batches: dict[str, DataFrame]) -> DataFrame:

@@ -141,3 +141,14 @@ def read_quarantine(spark: SparkSession, lake: L.Lake, contract: Contract, run:
     folder = lake.snapshot("quarantine", contract.name, run)
     paths = matching_files(spark, folder)
     return spark.read.schema(schema).option("mode", "FAILFAST").json(paths) if paths else spark.createDataFrame([], schema)
+
+
+def replay_quarantine(spark: SparkSession, lake: L.Lake, contract: Contract, earlier: L.Run, run: L.Run) -> IngestResult:
+    """Judge the quarantined records of an ``earlier`` run again, by a corrected ``contract``.
+
+    Records that now pass become a bronze snapshot of ``run`` with its own manifest; the
+    others are quarantined there with the errors that remain. The earlier run's snapshots stay as they are.
+    """
+    kept = read_quarantine(spark, lake, contract, earlier)
+    feed = kept.select("seq", F.col("retrieved_at").alias("fetched_at"), F.col("record").alias("body"))
+    return ingest(spark, feed, contract, lake, run)

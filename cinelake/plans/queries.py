@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import session
-from cinelake.operators import audit, browse
+from cinelake.operators import audit, browse, constraints
 from cinelake.plans import api_source as api
 from cinelake.plans import feeds as feeds_mod
-from cinelake.plans import gold, ingest, run, star
-from cinelake.plans.records import CONTRACTS
+from cinelake.plans import gold, ingest, run, star, taste, trace
+from cinelake.plans.records import CONTRACTS, MOVIE_WITH_ISO_DATES
 from cinelake.sinks import lake as L
 from cinelake.sources.tables import read_table, table_glob
 
@@ -66,6 +66,11 @@ def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return star.orphan_ratings(*_ratings_and_movies(spark, folder))
 
 
+def record_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every fetched record, and which record was kept in its place."""
+    return trace.record_trace(_feeds(spark, folder))
+
+
 def rating_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return star.rating_key_conflicts(*_ratings_and_movies(spark, folder))
 
@@ -118,6 +123,16 @@ def quarantine_sink(spark: SparkSession, folder: str) -> DataFrame:
     return feeds_mod.union_all([ingest.read_quarantine(spark, ws.lake, CONTRACTS[n], ws.run) for n in ("genres", "movies", "ratings")])
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies rescued from the run's quarantine now that plain ISO release dates count, and the ratings they bring back."""
+    ws = _ws(spark, folder)
+    replayed = run.new_run()
+    ingest.replay_quarantine(spark, ws.lake, MOVIE_WITH_ISO_DATES, ws.run, replayed)
+    rescued = ingest.read_bronze(spark, ws.lake, MOVIE_WITH_ISO_DATES, replayed)
+    known = run.silver_tables(spark, ws)["dim_movie"]
+    return star.recovered_ratings(rescued, star.orphan_ratings(_bronze(spark, folder, "ratings"), known))
+
+
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The run's manifest for each collection, read from beside its bronze snapshot."""
     ws = _ws(spark, folder)
@@ -197,48 +212,56 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return gold.check_reports(_merged(spark, folder))["foreign_key_check"]
 
 
-def _gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return _ws(spark, folder).warehouse.tables()
-
-
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.movie_rating_summary(g["warehouse_movies"], g["warehouse_ratings"])
 
 
 def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.genre_rating_summary(g["warehouse_genres"], g["warehouse_movie_genres"], g["warehouse_ratings"])
 
 
 def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.monthly_rating_activity(_gold(spark, folder)["warehouse_ratings"])
+    return gold.monthly_rating_activity(_merged(spark, folder)["warehouse_ratings"])
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.user_activity_summary(_gold(spark, folder)["warehouse_ratings"])
+    return gold.user_activity_summary(_merged(spark, folder)["warehouse_ratings"])
 
 
 def top_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.top_rated_movies(g["warehouse_movies"], g["warehouse_ratings"], k=10, min_ratings=50)
 
 
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.approx_distinct_raters(g["warehouse_movie_genres"], g["warehouse_ratings"])
 
 
 def approx_rating_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.approx_rating_percentiles(g["warehouse_movie_genres"], g["warehouse_ratings"])
 
 
 def release_year_summary(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
+    g = _merged(spark, folder)
     return gold.release_year_summary(g["warehouse_movies"], g["warehouse_ratings"])
 
 
+def adjusted_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie scores corrected for harsh and generous raters and for few ratings."""
+    g = _merged(spark, folder)
+    return taste.adjusted_movie_scores(g["warehouse_movies"], g["warehouse_ratings"])
+
+
+def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen movies for every user with two ratings or more, and the rating expected for the latest one."""
+    g = _merged(spark, folder)
+    return taste.movie_recommendations(g["warehouse_movies"], g["warehouse_ratings"])
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete movies without revenue and genre 40 with their dependent rows, committing all four tables together."""
     ws = run.open_workspace(spark, session.workspace(spark, "delete"), folder)
@@ -304,6 +327,13 @@ def genre_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return api.genre_catalog(source_movies(spark, folder))
 
 
+def load_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that would stop the warehouse load if the source tables were loaded without validation."""
+    session.checkpoint_dir(spark)
+    movies = source_movies(spark, folder).select("id", "title", "release_date", "original_language", "genres").checkpoint()
+    return constraints.violating_rows(api.unvalidated_star(movies, source_ratings(spark, folder)), gold.SPECS)
+
+
 def movie_lookup(spark: SparkSession, folder: str, movie_id: int = DEFAULT_MOVIE_ID) -> DataFrame:
     """One movie of the API source by id (the first by line), or no row."""
     return api.lookup_in_export(read_table(spark, folder, "movie_metadata"), movie_id)

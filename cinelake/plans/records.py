@@ -39,6 +39,9 @@ MOVIE = Contract(
     ),
 )
 
+# The source also writes release dates as plain ISO dates; records refused for that alone are sound.
+MOVIE_WITH_ISO_DATES = MOVIE.corrected("release_date", iso=True)
+
 RATING = Contract(
     name="ratings",
     endpoint="/ratings",

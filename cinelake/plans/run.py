@@ -29,8 +29,9 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.Stru
 class Workspace:
     """A lake root with its warehouse; the warehouse starts from the given initial tables.
 
-    After :func:`medallion`, ``run`` is the run that filled it and ``summary``
-    and ``load_report`` hold that run's layer counts and load report.
+    After :func:`medallion`, ``run`` is the run that filled it, ``summary``
+    and ``load_report`` hold that run's layer counts and load report, and
+    ``merged`` the paths of the tables its load merged, published or not.
     """
 
     lake: L.Lake
@@ -39,6 +40,7 @@ class Workspace:
     run: L.Run | None = None
     summary: DataFrame | None = None
     load_report: DataFrame | None = None
+    merged: dict[str, str] | None = None
 
 
 def open_workspace(spark: SparkSession, root: str, folder: str | None) -> Workspace:
@@ -114,6 +116,7 @@ def medallion(spark: SparkSession, folder: str, ws: Workspace, run: L.Run | None
         rows.append(("gold", gold.BATCH_OF[r["table_name"]], int(r["rows_after"])))
     schema = "layer string, table_name string, rows bigint"
     ws.run = run
+    ws.merged = loaded.staged
     ws.summary = spark.createDataFrame(rows, schema)
     ws.load_report = spark.createDataFrame(loaded.report.collect(), gold.LOAD_SCHEMA)
     return ws.summary
@@ -136,8 +139,6 @@ def loaded_workspace(spark: SparkSession, folder: str) -> Workspace:
     return _LOADED[key]
 
 
-
-
 def silver_tables(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
     """The silver tables of the workspace's run, read back from Parquet."""
     return {n: spark.read.schema(star.STAR_SCHEMAS[n]).parquet(ws.lake.silver(n, ws.run)) for n in star.STAR_SCHEMAS}
@@ -149,6 +150,5 @@ def initial_tables(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
 
 
 def merged_tables(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
-    """The warehouse tables merged with the run's silver batches (whether or not they were published)."""
-    merged, _ = gold.merged_tables(initial_tables(spark, ws), silver_tables(spark, ws))
-    return merged
+    """The warehouse tables merged with the run's silver batches, as the load wrote them (whether or not it published them)."""
+    return {s.name: spark.read.schema(s.schema).parquet(ws.merged[s.name]) for s in gold.SPECS}

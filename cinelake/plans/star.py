@@ -199,3 +199,8 @@ def stale_rating_overwrites(fact: DataFrame, warehouse_ratings: DataFrame) -> Da
         "user_id", "movie_id", "old_rating", "old_timestamp", "new_rating", "new_timestamp"
     )
 
+
+def recovered_ratings(movies: DataFrame, orphans: DataFrame) -> DataFrame:
+    """``movies`` with the number of distinct users whose orphaned ratings name the movie."""
+    waiting = orphans.groupBy(F.col("movie_id").alias("id")).agg(F.count_distinct("user_id").alias("n"))
+    return movies.join(waiting, "id", "left").select(*[F.col(c) for c in movies.columns], F.coalesce("n", F.lit(0)).alias("recovered_ratings"))
