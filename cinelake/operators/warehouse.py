@@ -144,11 +144,12 @@ class Warehouse:
             paths[name] = path
         return paths
 
-    def report(self, findings: dict) -> str:
-        """Keep what stopped a load beside the tables, as one JSON file; returns its path."""
+    def report(self, findings: dict, rows: DataFrame) -> str:
+        """Keep what stopped a load beside the tables: one JSON file, and the breaking ``rows`` as Parquet; returns the file's path."""
         run_id, _ = session.new_run_id()
         files.mkdirs(self.spark, f"{self.root}/{REFUSED}")
         path = f"{self.root}/{REFUSED}/{run_id}.json"
+        rows.write.parquet(f"{self.root}/{REFUSED}/{run_id}-rows")
         files.write_text(self.spark, path, json.dumps(findings, sort_keys=True))
         return path
 

@@ -142,7 +142,7 @@ def load(spark: SparkSession, wh: W.Warehouse, batches: dict[str, DataFrame]) ->
     if ok:
         wh.commit(staged)
     else:
-        wh.report({"violations": violations, "repeated_batch_keys": refused})
+        wh.report({"violations": violations, "repeated_batch_keys": refused}, K.violating_rows(staged_tables, SPECS))
     rows = []
     for spec in SPECS:
         c = counts[spec.name]

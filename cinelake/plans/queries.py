@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import session
-from cinelake.operators import audit, browse, constraints
+from cinelake.operators import audit, browse, constraints, drift
 from cinelake.plans import api_source as api
 from cinelake.plans import feeds as feeds_mod
-from cinelake.plans import gold, ingest, run, star, taste, trace
-from cinelake.plans.records import CONTRACTS, MOVIE_WITH_ISO_DATES
+from cinelake.plans import csv_build, gold, ingest, run, star, taste, trace
+from cinelake.plans.records import CONTRACTS, FEED_TABLES, MOVIE_WITH_ISO_DATES
 from cinelake.sinks import lake as L
-from cinelake.sources.tables import read_table, table_glob
+from cinelake.sources.tables import read_table, spread, table_glob
 
 
 def _feeds(spark: SparkSession, folder: str) -> feeds_mod.Feeds:
@@ -41,6 +41,12 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return star.schema_drift(feeds_mod.union_all([star.drift_rows(v) for v in f.all]))
 
 
+def type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields, nested ones included, that the source sends with changing JSON types, and since when."""
+    parts = [read_table(spark, folder, FEED_TABLES[n]).select(F.lit(c.endpoint).alias("endpoint"), "seq", "body") for n, c in CONTRACTS.items()]
+    return drift.type_drift(drift.value_kinds(spread(feeds_mod.union_all(parts))))
+
+
 def dim_genre(spark: SparkSession, folder: str) -> DataFrame:
     return star.dim_genre(_feeds(spark, folder).valid("genres"))
 
@@ -409,6 +415,12 @@ def source_prepare(spark: SparkSession, folder: str) -> DataFrame:
     return api.prepare(spark, root, read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "rating_log"))
 
 
+def csv_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a new warehouse from the two CSV exports alone; rows per star table from source to warehouse."""
+    root = session.workspace(spark, "csv-build")
+    return csv_build.build(spark, root, read_table(spark, folder, "movie_metadata"), read_table(spark, folder, "rating_log"))
+
+
 def source_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Readiness of the source tables after preparing them from the folder's CSV exports."""
     return api.readiness(spark, _prepared_root(spark, folder))
@@ -426,6 +438,23 @@ def ingest_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_ratings_stream(spark, table_glob(folder, "rating_feed"), root)
 
 
+def ingest_run_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all three collections as streams under one run; their manifests."""
+    from cinelake.streaming import jobs
+
+    session.prepare(spark)
+    root = session.workspace(spark, "run-stream")
+    return jobs.ingest_run_stream(spark, {n: table_glob(folder, t) for n, t in FEED_TABLES.items()}, root)
+
+
+def late_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rating figures as published when each month closed, and as late ratings changed them."""
+    from cinelake.streaming import jobs
+
+    session.prepare(spark)
+    return jobs.late_ratings_stream(spark, table_glob(folder, "rating_feed"), session.workspace(spark, "late-ratings"))
+
+
 def dim_movie_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The movie dimension kept current from the movie feed read as a stream."""
     from cinelake.streaming import jobs
