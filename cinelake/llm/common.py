@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +40,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Keep a result as Parquet at ``path`` and read it back.
+
+    A loop needs this rather than :func:`stored`: a checkpoint still carries what the optimizer
+    inferred about the columns, and over many rounds that grows without bound.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def binary(parts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A binary column whose row i holds the bytes of ``parts`` up to item ``ends[i]``, from where row i - 1 stopped."""
     offsets = np.concatenate([[0], ends]).astype(np.int64) * parts.itemsize
@@ -89,23 +100,54 @@ def tiled(df: DataFrame, keys: list[str], item: str, size: int) -> DataFrame:
     )
 
 
+def merged_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges ``(a, b)`` of one partition as ``(smallest node, node)`` for every node of each of its components."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    edges = pa.Table.from_batches(held)
+    nodes, at = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    i, j = np.split(at, 2)
+    label = np.arange(len(nodes))
+    while len(i):
+        x, y = label[i], label[j]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label != label[label]).any():
+            label = label[label]
+        left = label[i] != label[j]
+        i, j = i[left], j[left]
+    yield pa.RecordBatch.from_pydict({"a": nodes[label], "b": nodes})
+
+
 def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(id, component)`` for every node of an undirected graph; component is its smallest node.
 
-    Each round hangs a node below its smallest neighbour, follows those choices up to the
-    top by doubling the steps, and contracts the graph to the tops. Every top was smaller
-    than all its neighbours, so at least half of the nodes vanish in a round. Nodes, edges
-    and labels stay distributed.
+    Every partition first joins its own edges, which settles a graph small enough for adaptive
+    execution to keep in one. Otherwise each round hangs a node below its smallest neighbour,
+    follows those choices up to the top by doubling the steps, and contracts the graph to the
+    tops. Every top was smaller than all its neighbours, so at least half of the nodes vanish
+    in a round. Nodes, edges and labels stay distributed.
     """
-    links = stored(edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    session.ship_package(edges.sparkSession)
+    session.checkpoint_dir(edges.sparkSession)
+    folder, count = session.workspace(edges.sparkSession, "components"), itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        return written(df, f"{folder}/{next(count)}")
+
+    distinct = edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    links = keep(distinct.mapInArrow(merged_locally, "a long, b long"))
+    if len(links.inputFiles()) <= 1:  # one partition saw all edges
+        return links.select(F.col("b").alias("id"), F.col("a").alias("component"))
+    links = links.where("a != b")
     labels: DataFrame | None = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        step = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("to")))
+        step = keep(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("to")))
         climbing = True
         while climbing:
             up = step.select(F.col("id").alias("to"), F.col("to").alias("top"))
-            higher = stored(step.join(up, "to").select("id", F.col("top").alias("to"), (F.col("top") != F.col("to")).alias("moved")))
+            higher = keep(step.join(up, "to").select("id", F.col("top").alias("to"), (F.col("top") != F.col("to")).alias("moved")))
             climbing = not higher.where("moved").isEmpty()
             step = higher.drop("moved")
         if labels is None:
@@ -114,11 +156,11 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             labels = labels.join(step.withColumnRenamed("id", "component"), "component", "left").select(
                 "id", F.coalesce("to", "component").alias("component")
             )
-        labels = stored(labels)
+        labels = keep(labels)
         moved = links.join(step.select(F.col("id").alias("a"), F.col("to").alias("x")), "a").join(
             step.select(F.col("id").alias("b"), F.col("to").alias("y")), "b"
         )
-        links = stored(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        links = keep(moved.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     if labels is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return labels

@@ -16,6 +16,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The split pattern never puts white space after another character in one piece.
 CUT = regex.compile(r"(?<=\S)(?=\s)")
 LAST_CUT = regex.compile(r"(?r)(?<=\S)(?=\s)")
+#: So many blanks in a row are encoded apart: the encoder's own search for pieces overflows its stack on them.
+LONG_BLANK = regex.compile(r"\p{White_Space}{10000,}+")
 
 
 class Vocabulary:
@@ -35,7 +37,17 @@ class Vocabulary:
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The token ids of each text; null reads as empty."""
         for text in texts:
-            yield np.array(self.encoder.encode_ordinary(text or ""), np.uint32)
+            yield np.array(self._ids(text or ""), np.uint32)
+
+    def _ids(self, text: str) -> list[int]:
+        at, ids = 0, []
+        for blank in LONG_BLANK.finditer(text):
+            # The split pattern leaves the last blank to what follows and takes all others as one piece.
+            end = blank.end() - (blank.end() < len(text))
+            ids += self.encoder.encode_ordinary(text[at : blank.start()])
+            ids += self.encoder._encode_single_piece(text[blank.start() : end])
+            at = end
+        return ids + self.encoder.encode_ordinary(text[at:])
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of the tokens, one after another."""

@@ -54,3 +54,10 @@ def test_round_trip(spark, expected):
     for row, text, own in zip(rows, texts, ids, strict=True):
         assert row.ids == "kept" and row.n_tokens == len(own)
         assert np.frombuffer(row.ids_, np.uint32).tolist() == own and bytes(row.decoded).decode() == (text or "")
+
+
+def test_very_long_blanks():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000, "a" + " " * 1_500_000 + "b", "x\n" + "\n \t\u3000" * 4000 + "1", ("a" + " " * 10_000) * 3]
+    for text, ids in zip(texts, tokens.vocabulary().encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
