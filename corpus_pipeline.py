@@ -27,9 +27,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, the one with the smallest id."""
-    first = ngram_join.join(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies; equal rows count as copies, and rows need no id."""
+    row = F.xxhash64("doc_id", "text")
+    kept = ngram_join.join(docs.select(row.alias("row"), "text"), "row").where("row = component_id").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    kept = common.stored(kept)
+    once = docs.join(kept.where("times = 1"), row == F.col("row"), "left_semi")
+    repeated = docs.join(kept.where("times > 1"), row == F.col("row"), "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
