@@ -32,7 +32,9 @@ HOT_LIMIT = 1 << 17
 HOT_LEAST = 20
 TILE = 2048
 LEAF = 256
+PARTNERS = 4  # more of them for each document are listed only after its likeliest one was merged
 MANY = 255
+ID_BITS = 1 << 25
 
 _DOC = np.uint64(52)
 _LEVEL = np.uint64(48)
@@ -201,9 +203,9 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets reach the similarity."""
+    """The pairs ``(a, b)`` whose shingle sets reach the similarity, stored."""
     spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(common.membership_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+    bits = spark.sparkContext.broadcast(common.membership_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", ID_BITS))
 
     def involved(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {k: batch.column(k).filter(pa.array(common.may_contain(bits.value, batch.column(0).to_numpy()))) for k in ("id", "text")}
@@ -221,7 +223,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"
     )
-    return common.arrow_map(joined.select("a", "b", "x", "y"), check, "a long, b long")
+    found = common.stored(common.arrow_map(joined.select("a", "b", "x", "y"), check, "a long, b long"))
+    bits.unpersist()
+    return found
 
 
 def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -316,34 +320,46 @@ def join(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     sides = stars.join(nodes.select(F.col("node").alias("a"), F.col("point").alias("x"), F.col("n").alias("m")), "a").join(
         nodes.select(F.col("node").alias("b"), F.col("point").alias("y"), "n"), "b"
     )
+    shared.unpersist()
     likely = common.stored(common.arrow_map(sides, bounded, "a long, b long"))
-    links = common.stored(_verified(likely, docs, width, percent))
+    links = _verified(likely, docs, width, percent)
     groups = common.components(links)
 
     tested = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    for nearest_only in (True, False):
-        found = common.stored(_search(met, nodes, groups, percent, nearest_only).distinct().join(tested, ["a", "b"], "left_anti"))
-        if not found.isEmpty():
-            links = common.stored(links.union(_verified(found, docs, width, percent)))
+    for merging in (True, False):
+        found = common.stored(_search(met, nodes, groups, percent, merging))
+        fresh = common.stored(found.where("b is not null").distinct().join(tested, ["a", "b"], "left_anti"))
+        if not fresh.isEmpty():
+            links = links.union(_verified(fresh, docs, width, percent))
             groups = common.components(links)
-            tested = tested.union(found)
+            tested = tested.union(fresh)
+        unlisted = found.where("b is null").select(F.col("a").alias("h")).distinct()
+        if unlisted.isEmpty():
+            break
+        met = met.join(unlisted, "h", "left_semi")
     labelled = firsts.join(groups.withColumnRenamed("id", "node"), "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     return sets.join(labelled, "same", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
     )
 
 
-def _search(met: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
+def _search(met: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, merging: bool) -> DataFrame:
     """Pairs ``(a, b)`` of different groups that share a prefix shingle and may be similar.
 
-    With ``nearest_only`` a document names only its likeliest partner, which is enough to
-    merge most of a large group of copies before all its remaining pairs are listed.
+    With ``merging``, where documents have many partners each names only its likeliest one,
+    which is enough to merge most of a large group of copies. The shingle is then returned
+    as ``(h, null)``: its remaining pairs are still to be listed.
+
+    A passage gives many shingles to the same documents; they are searched for one of them.
     """
     grouped = met.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members_{k}") for k in range(2)]
     open_keys = (
         grouped.groupBy("h")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), *members)
         .where("low != high and size > 2")
+        .groupBy("size", "members_0", "members_1")
+        .agg(F.min("h").alias("h"))
         .select("h")
     )
     by_size = Window.partitionBy("h").orderBy("n", "node")
@@ -355,16 +371,22 @@ def _search(met: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, n
         for key, group in common.runs(rows, ["h", "tile_a", "tile_b"]):
             component, tile, node = (group[k].to_numpy() for k in ("component", "tile", "node"))
             tree = CountTree([read_point(p) for p in group["point"].to_pylist()], group["n"].to_numpy(), percent)
+            unlisted = False
             for i, j, most in tree.pairs():
                 use = component[i] != component[j]
                 if key[1] != key[2]:
                     use &= tile[i] != tile[j]
                 i, j, most = i[use], j[use], most[use]
-                if nearest_only and len(i):
+                if not len(i):
+                    continue
+                if merging:
                     order = np.lexsort((-most, i))
                     first = order[np.concatenate([[True], np.diff(i[order]) != 0])]
-                    i, j = i[first], j[first]
+                    if len(i) > PARTNERS * len(first):
+                        i, j, unlisted = i[first], j[first], True
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
+            if unlisted:
+                yield pa.RecordBatch.from_pydict({"a": pa.array([key[0]], pa.int64()), "b": pa.array([None], pa.int64())})
 
     order = ["h", "tile_a", "tile_b"]
     return tiles.select(*order, "node", "n", "component", "tile", "point").repartition(*order).sortWithinPartitions(*order).mapInArrow(search, "a long, b long")
