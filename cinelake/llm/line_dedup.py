@@ -99,9 +99,13 @@ def row_key(id_column: str, text_column: str):
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with only the lines that their bitmaps keep, and with ``n_lines`` and ``n_dropped``."""
-    key, keep = common.new_name(docs, "row"), common.new_name(docs, "keep")
-    joined = docs.withColumn(key, row_key(id_column, text_column)).join(bitmaps.withColumnsRenamed({"row": key, "keep": keep}), key).drop(key)
+    """The documents with only the lines that their bitmaps keep, and with ``n_lines`` and ``n_dropped``.
+
+    Where ``docs`` has columns of these names, the new ones get a trailing underscore.
+    """
+    names = {c: common.new_name(docs, c) for c in ("row", "n_lines", "n_dropped", "keep")}
+    key, keep = names["row"], names["keep"]
+    joined = docs.withColumn(key, row_key(id_column, text_column)).join(bitmaps.withColumnsRenamed(names), key).drop(key)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != keep)
 
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
