@@ -14,7 +14,7 @@ from cinelake import session
 from cinelake.operators import audit, browse, constraints, drift
 from cinelake.plans import api_source as api
 from cinelake.plans import feeds as feeds_mod
-from cinelake.plans import csv_build, gold, ingest, run, star, taste, trace
+from cinelake.plans import catalogue, csv_build, gold, history, ingest, run, star, taste, trace
 from cinelake.plans.records import CONTRACTS, FEED_TABLES, MOVIE_WITH_ISO_DATES
 from cinelake.sinks import lake as L
 from cinelake.sources.tables import read_table, spread, table_glob
@@ -77,6 +77,20 @@ def record_trace(spark: SparkSession, folder: str) -> DataFrame:
     return trace.record_trace(_feeds(spark, folder))
 
 
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating a user gave a movie and how long it held: those of the warehouse, then those fetched since."""
+    table = history.open_history(spark, session.workspace(spark, "history"))
+    history.add_ratings(table, read_table(spark, folder, "warehouse_ratings"))
+    history.add_ratings(table, star.known_ratings(*_ratings_and_movies(spark, folder)))
+    return table.table(history.HISTORY.name)
+
+
+def movie_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """All movies of API, warehouse and CSV export, each field from the first source that knows it."""
+    kept = star.kept_movies(_feeds(spark, folder).valid("movies"))
+    return catalogue.movie_catalogue(kept, read_table(spark, folder, "warehouse_movies"), read_table(spark, folder, "warehouse_movie_genres"), source_movies(spark, folder))
+
+
 def rating_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return star.rating_key_conflicts(*_ratings_and_movies(spark, folder))
 

@@ -61,6 +61,7 @@ def read_ndjson_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
     never contributes part of its rows.
     """
     import gzip
+    import io
     import json as _json
 
     import pandas as pd
@@ -79,8 +80,8 @@ def read_ndjson_tolerant(spark: SparkSession, folder: str, schema: T.StructType,
             errors = []
             for content in pdf["content"]:
                 try:
-                    data = gzip.decompress(bytes(content)) if bytes(content[:2]) == b"\x1f\x8b" else bytes(content)
-                    for line in data.split(b"\n"):
+                    packed = io.BytesIO(content)
+                    for line in gzip.open(packed) if bytes(content[:2]) == b"\x1f\x8b" else packed:  # never unpacked as a whole
                         if line.strip():
                             _json.loads(line.decode("utf-8"))
                     errors.append(None)

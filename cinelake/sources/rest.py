@@ -8,7 +8,7 @@ errors fail the task.  A collection that reports no total is read by one
 partition that follows ``next`` offsets.
 
 Rows are ``seq`` (offset of the record in the collection), ``fetched_at``
-and ``body`` (the record as compact JSON text).  The HTTP transport is a
+and ``body`` (the record's text exactly as served).  The HTTP transport is a
 pluggable ``module:function`` so the scan can run against any client;
 credentials travel only in the reader's options and are never logged.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import importlib
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -55,7 +56,7 @@ class _Client:
     backoff: float
     token: str | None = None
 
-    def call(self, method: str, path: str, payload: dict | None = None) -> dict:
+    def call(self, method: str, path: str, payload: dict | None = None) -> str:
         send = _load(self.transport)
         headers = {"Accept": "application/json"}
         body = None
@@ -78,12 +79,48 @@ class _Client:
                 continue
             if status >= 400:
                 raise RuntimeError(f"{method} {path} failed with HTTP {status}")
-            return json.loads(data.decode("utf-8"))
+            return data.decode("utf-8")
         raise RuntimeError(f"{method} {path} failed after {self.retries} retries")
 
-    def page(self, endpoint: str, offset: int, limit: int) -> dict:
+    def page(self, endpoint: str, offset: int, limit: int) -> tuple[dict, list[str]]:
         sep = "&" if "?" in endpoint else "?"
-        return self.call("GET", f"{endpoint}{sep}limit={limit}&offset={offset}")
+        return split_page(self.call("GET", f"{endpoint}{sep}limit={limit}&offset={offset}"))
+
+
+def split_page(text: str) -> tuple[dict, list[str]]:
+    """The fields around a page's records, and the text of each record in ``data`` as served.
+
+    Records are not written anew, so that a repeated key or an odd number reaches validation.
+    """
+    decoder, blank = json.JSONDecoder(), re.compile(r"[ \t\r\n]*")
+    fields, records = {}, []
+
+    def after(at: int, sign: str) -> int:
+        """The next place with content after ``sign``."""
+        if text[at : at + 1] != sign:
+            raise ValueError(f"a page of records needs '{sign}' at character {at}")
+        return blank.match(text, at + 1).end()
+
+    def value(at: int) -> tuple[object, int, int]:
+        """The JSON value at ``at``, its end and the next place with content."""
+        found, end = decoder.raw_decode(text, at)
+        return found, end, blank.match(text, end).end()
+
+    at = after(blank.match(text).end(), "{")
+    while text[at : at + 1] != "}":
+        name, _, at = value(at if not fields and not records else after(at, ","))
+        at = after(at, ":")
+        if name == "data" and text[at : at + 1] == "[":
+            at = after(at, "[")
+            while text[at : at + 1] != "]":
+                start = at if not records else after(at, ",")
+                _, end, at = value(start)
+                records.append(text[start:end])
+            at = after(at, "]")
+            fields[name] = None
+        else:
+            fields[name], _, at = value(at)
+    return fields, records
 
 
 class _Range(InputPartition):
@@ -108,9 +145,9 @@ class RestCollectionReader(DataSourceReader):
         )
         login = options.get("login_path")
         if login:
-            reply = self.client.call("POST", login, {"username": options.get("user"), "password": options.get("password")})
+            reply = json.loads(self.client.call("POST", login, {"username": options.get("user"), "password": options.get("password")}))
             self.client.token = reply.get("access_token") or reply.get("token")
-        first = self.client.page(self.endpoint, 0, self.page_size)
+        first, _ = self.client.page(self.endpoint, 0, self.page_size)
         self.total = first.get("total", (first.get("pagination") or {}).get("total"))
 
     def partitions(self):
@@ -125,11 +162,10 @@ class RestCollectionReader(DataSourceReader):
         offset = partition.start
         while partition.end is None or offset < partition.end:
             limit = self.page_size if partition.end is None else min(self.page_size, partition.end - offset)
-            page = self.client.page(self.endpoint, offset, limit)
+            _, records = self.client.page(self.endpoint, offset, limit)
             fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            records = page.get("data") or []
             for i, record in enumerate(records):
-                yield (offset + i, fetched, json.dumps(record, ensure_ascii=False))
+                yield (offset + i, fetched, record)
             if not records:
                 if partition.end is not None:
                     raise RuntimeError(f"{self.endpoint} has no records at offset {offset}, but reported {self.total}")

@@ -187,22 +187,38 @@ def dim_movie_stream(spark: SparkSession, feed_path: str, root: str, files_per_b
     A streaming aggregation keeps, per id, the minimum of (seq, record) in
     the state store: the valid record with the smallest ``seq`` wins
     whatever the batch split, and a later record never changes a kept row.
-    Each micro-batch appends the ids it touched to a change log; the kept
-    rows carry their genres, so the bridge follows from them.
+    Each micro-batch appends the ids it touched to a change log, and their
+    genres to that of the bridge (see :func:`streamed_bridge`).
     """
     _quarantine_stream(spark, feed_path, MOVIE, root, files_per_batch)
     valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path, files_per_batch), MOVIE))
     fields = [f.name for f in KEPT_MOVIE.fields]
     best = valid.groupBy("id").agg(F.min(F.struct(*fields)).alias("_kept")).select("_kept.*")
-    log = ChangeLog(spark, f"{root}/kept_movies", KEPT_MOVIE, ["id"])
+    log, links = ChangeLog(spark, f"{root}/kept_movies", KEPT_MOVIE, ["id"]), _bridge_log(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            log.append(changed, batch_id)
+            links.append(changed.select(F.col("id").alias("movie_id"), F.transform("genres", lambda g: g["id"]).alias("genre_ids"), "batch"), batch_id)
+        finally:
+            changed.unpersist()
 
     run_to_end(best, handle, f"{root}/_checkpoint", output_mode="update")
     return log
 
 
+def _bridge_log(spark: SparkSession, root: str) -> ChangeLog:
+    schema = T.StructType([T.StructField("movie_id", T.IntegerType()), T.StructField("genre_ids", T.ArrayType(T.IntegerType()))])
+    return ChangeLog(spark, f"{root}/bridge_movie_genre", schema, ["movie_id"])
+
+
+def streamed_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The (movie, genre) pairs that :func:`dim_movie_stream` maintains under ``root``."""
+    pairs = _bridge_log(spark, root).current().select("movie_id", F.explode("genre_ids").alias("genre_id"))
+    return pairs.where("genre_id is not null").distinct()
+
+
 def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str, files_per_batch: int = FILES_PER_BATCH) -> ChangeLog:
     """Keep the rating fact current from the rating feed read as a stream, against ``movies`` (this run's dimension).
 

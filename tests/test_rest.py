@@ -7,7 +7,7 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 
-from cinelake.sources.rest import RestCollectionReader
+from cinelake.sources.rest import RestCollectionReader, split_page
 
 ROWS = 5000
 STATE = {"total": True, "cap": 2000, "stop": ROWS, "timeouts": 0}
@@ -41,3 +41,15 @@ def test_every_record_is_read(monkeypatch, state):
 def test_a_collection_shorter_than_its_total_fails(monkeypatch):
     with pytest.raises(RuntimeError, match="no records at offset 3000"):
         read(monkeypatch, stop=3000)
+
+
+def test_records_keep_their_text():
+    records = ['{"id": 1, "id": "two"}', '{"rating":4.50, "x": [1, {"data": "]"}]}', "null", '"\\u00e9, }"', "1e400"]
+    for page in ('{"total": 5, "data": [%s]}', ' { "data" : [ %s ] , "pagination" : {"total" : 5} } '):
+        fields, found = split_page(page % " , ".join(records))
+        assert found == records
+        assert (fields.get("total") or fields["pagination"]["total"]) == 5
+    assert split_page("{}") == ({}, []) and split_page('{"data": []}')[1] == split_page('{"data": null}')[1] == []
+    for broken in ("[]", '{"data": [1 2]}', '{"data": [1', '{"a" 1}', ""):
+        with pytest.raises(ValueError):
+            split_page(broken)

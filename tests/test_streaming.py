@@ -36,6 +36,7 @@ def test_fact_and_dimension_streams_equal_batch(spark, tiny, tmp_path):
     assert _rows(star.dim_movie(kept.current())) == _rows(batch_dim)
     batch_kept = star.kept_movies(star.valid_rows(star.validated(spark.read.parquet(movies_src), MOVIE)))
     assert _rows(star.bridge_movie_genre(kept.current())) == _rows(star.bridge_movie_genre(batch_kept))
+    assert _rows(jobs.streamed_bridge(spark, str(tmp_path / "dim"))) == _rows(star.bridge_movie_genre(batch_kept))
 
     fact = jobs.fact_rating_stream(spark, f"{feed}/*", batch_dim, str(tmp_path / "fact"))
     batch_fact = star.fact_rating(star.valid_rows(star.validated(spark.read.parquet(ratings_src), RATING)), batch_dim)
