@@ -14,7 +14,7 @@ from cinelake import session
 from cinelake.operators import audit, browse, constraints, drift
 from cinelake.plans import api_source as api
 from cinelake.plans import feeds as feeds_mod
-from cinelake.plans import catalogue, csv_build, gold, history, ingest, run, star, taste, trace
+from cinelake.plans import catalogue, csv_build, gold, history, ingest, run, similar, star, taste, trace
 from cinelake.plans.records import CONTRACTS, FEED_TABLES, MOVIE_WITH_ISO_DATES
 from cinelake.sinks import lake as L
 from cinelake.sources.tables import read_table, spread, table_glob
@@ -282,6 +282,11 @@ def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return taste.movie_recommendations(g["warehouse_movies"], g["warehouse_ratings"])
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies of the loaded star that share most fans with each."""
+    return similar.similar_movies(_merged(spark, folder)["warehouse_ratings"])
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete movies without revenue and genre 40 with their dependent rows, committing all four tables together."""
     ws = run.open_workspace(spark, session.workspace(spark, "delete"), folder)
