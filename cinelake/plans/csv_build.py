@@ -16,6 +16,7 @@ RESULT = "table_name string, source_rows bigint, quarantined bigint, silver_rows
 
 def _as_records(rows: DataFrame, seq: Column, fields: list[str], fetched: L.Run) -> DataFrame:
     """Typed rows written as the JSON records that the contracts judge; nulls stay, dates become ``yyyy-mm-dd``."""
+    rows = serialize.normalize_nulls(rows)  # JSON has no NaN
     values = [F.col(n).cast("string") if t == "date" else F.col(n) for n, t in rows.select(*fields).dtypes]
     body = F.to_json(F.struct(*[v.alias(n) for v, n in zip(values, fields)]), serialize.JSON_OPTIONS)
     return rows.select(seq.cast("long").alias("seq"), F.lit(fetched.started_at).alias("fetched_at"), body.alias("body"))

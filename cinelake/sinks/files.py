@@ -9,9 +9,12 @@ local, HDFS or an object store; the file system is resolved from the path.
 from __future__ import annotations
 
 import secrets
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+MOVERS = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,13 +51,19 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move one file or folder; the target's parent is created first."""
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
+def move_all(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Rename files, given as (source, target) in folders that exist, many at a time."""
+    if not pairs:
+        return
+    fs, _ = _fs(spark, pairs[0][0])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def move(pair: tuple[str, str]) -> None:
+        if not fs.rename(path(pair[0]), path(pair[1])):
+            raise OSError(f"could not move {pair[0]} to {pair[1]}")
+
+    with ThreadPoolExecutor(MOVERS) as pool:
+        list(pool.map(move, pairs))
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

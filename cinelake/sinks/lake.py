@@ -95,37 +95,6 @@ def part_stem(name: str) -> str:
     return name.replace(".", "-")
 
 
-def write_ndjson(spark: SparkSession, lines: DataFrame, target: str, staging: str, rows: int, avg_bytes: float,
-                 part_bytes: int = BRONZE_PART_BYTES) -> list[str]:
-    """Write the ``line`` column as gzip NDJSON parts of about ``part_bytes`` uncompressed text each.
-
-    The part size is bounded through ``maxRecordsPerFile`` derived from the
-    mean line size, so a part holds at most about ``part_bytes``.  Parts are
-    written to ``staging`` and moved into ``target`` with the ``.ndjson.gz``
-    suffix; no part is published for empty input.  Returns the published paths.
-    """
-    per_file = max(1, int(part_bytes // max(avg_bytes + 1.0, 1.0)))
-    (
-        lines.select("line")
-        .write.mode("errorifexists")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", per_file)
-        .text(staging)
-    )
-    files.mkdirs(spark, target)
-    published = []
-    if rows > 0:
-        for path, size in files.list_files(spark, staging):
-            name = path.rsplit("/", 1)[1]
-            if not name.startswith("part-") or size == 0:
-                continue
-            dest = f"{target}/{part_stem(name)}{PART_SUFFIX}"
-            files.move(spark, path, dest)
-            published.append(dest)
-    files.remove_own(spark, staging)
-    return published
-
-
 def write_layers(spark: SparkSession, lines: DataFrame, targets: dict[str, str], staging: str, avg_bytes: float,
                  part_bytes: int = BRONZE_PART_BYTES) -> dict[str, list[str]]:
     """Write ``line`` text split by the ``_layer`` column in one job, then move each layer's parts to its target.
@@ -145,14 +114,14 @@ def write_layers(spark: SparkSession, lines: DataFrame, targets: dict[str, str],
     published: dict[str, list[str]] = {}
     for layer, target in targets.items():
         files.mkdirs(spark, target)
-        published[layer] = []
+        moves = []
         for path, size in files.list_files(spark, f"{staging}/_layer={layer}"):
             name = path.rsplit("/", 1)[1]
             if not name.startswith("part-") or size == 0:
                 continue
-            dest = f"{target}/{part_stem(name)}{PART_SUFFIX}"
-            files.move(spark, path, dest)
-            published[layer].append(dest)
+            moves.append((path, f"{target}/{part_stem(name)}{PART_SUFFIX}"))
+        files.move_all(spark, moves)
+        published[layer] = [dest for _, dest in moves]
     files.remove_own(spark, staging)
     return published
 
