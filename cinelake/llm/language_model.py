@@ -34,6 +34,7 @@ CONTEXT = 4
 DIMENSIONS = 24
 NOISE = 12
 PASSES = 2
+SPREAD = 16  # partitions that neighbouring texts are dealt to
 PART_TOKENS = 1 << 20  # fewer would teach a network of their own too little to average it
 END = np.int64(1)  # stands for the end of a text, in place of a word's hash
 
@@ -113,8 +114,18 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def lexicon(counts: DataFrame, size: int) -> Lexicon:
-    """The ``size`` most frequent words, and totals over all words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    """The most frequent words, ``size`` at most, and totals over all words.
+
+    Words are cut by a frequency, so that the driver never receives more than ``size`` of them.
+    """
+    level = F.floor(F.log2("n") * 16)
+    cut, room = None, size
+    for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("v")).orderBy(F.desc("level")).collect():  # a few hundred levels
+        room -= r["v"]
+        if room < 0:
+            break
+        cut = r["level"]
+    top = counts.where(level >= cut if cut is not None else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     word, ending, n = (top[k].to_numpy() for k in ("word", "ending", "n"))
     classes = np.where(np.arange(len(word)) < OWN_CLASS, np.arange(len(word)), ending)
     totals = {r["ending"]: r for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("n") == 1).alias("once")).collect()}
@@ -203,6 +214,7 @@ def train(classes: np.ndarray, lengths: np.ndarray, seed: int = 1, passes: int =
 def train_all(coded: DataFrame, class_tokens: np.ndarray, passes: int = PASSES) -> Network:
     """Fit a network to all texts of a table of ``classes`` (a byte per token) and ``lengths`` (64-bit, per text).
 
+    Rows are dealt out by their hash, so that neighbouring texts do not all teach one partition.
     In each pass every partition goes over its own texts, starting from the same network.
     The results are averaged, each parameter weighted by its squared gradients: what few
     partitions have seen is watered down less by the others. Only sums of the network's
@@ -212,7 +224,7 @@ def train_all(coded: DataFrame, class_tokens: np.ndarray, passes: int = PASSES)
     ends = np.cumsum([np.prod(x) for x in shapes])
     values = np.concatenate([x.ravel() for x in untrained(share).parts()])
     speed = np.full_like(values, 1e-6)
-    parts = coded.coalesce(max(1, int(class_tokens.sum()) // PART_TOKENS))
+    parts = common.stored(coded.repartition(max(1, int(class_tokens.sum()) // PART_TOKENS), F.xxhash64("classes", "lengths")))
 
     def shaped(flat: np.ndarray) -> list[np.ndarray]:
         return [x.reshape(shape) for x, shape in zip(np.split(flat, ends[:-1]), shapes)]
@@ -261,9 +273,12 @@ def score(docs: DataFrame, learn, id_column: str = "doc_id", text_column: str =
 
     def code(batch: pa.RecordBatch) -> Iterator[dict]:
         for hashes, endings, lengths in _tokens(batch.column(0)):
-            yield {"classes": pa.array([classes_of(hashes, endings)[0].astype(np.uint8).tobytes()], pa.binary()), "lengths": pa.array([lengths.astype(np.int64).tobytes()], pa.binary())}
+            classes, doc = classes_of(hashes, endings)[0].astype(np.uint8), np.arange(len(lengths))
+            token = np.repeat(doc % SPREAD, lengths)
+            hands = range(min(SPREAD, len(lengths)))
+            yield {"classes": pa.array([classes[token == k].tobytes() for k in hands], pa.binary()), "lengths": pa.array([lengths[k::SPREAD].astype(np.int64).tobytes() for k in hands], pa.binary())}
 
-    coded = common.stored(common.arrow_map(source.where("learn").select("text"), code, "classes binary, lengths binary"))
+    coded = common.arrow_map(source.where("learn").select("text"), code, "classes binary, lengths binary")
     network = train_all(coded, known.class_tokens)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 

@@ -26,6 +26,7 @@ from cinelake.llm import common, tokens
 
 END = 2
 SAMPLE_DOCS = 1000
+SAMPLE_CHARS = 1 << 14
 SAMPLE_TOKENS = 4096
 DICTIONARY_BYTES = 1 << 16
 SHARD_BYTES = 4 << 20
@@ -33,11 +34,14 @@ SHARD = "part int, shard int, before long, total long, doc_ids binary, offsets b
 
 
 def train_dictionary(docs: DataFrame, id_column: str, text_column: str, folder: str | None, end: int) -> bytes:
-    """A zstd dictionary of the documents with the ``SAMPLE_DOCS`` lowest id hashes.
+    """A zstd dictionary of about ``SAMPLE_DOCS`` documents, chosen by the hash of their id.
 
-    It only affects size. Of a sampled document the first ``SAMPLE_TOKENS`` ids are used.
+    It only affects size. The driver receives at most twice as many documents, the first
+    ``SAMPLE_CHARS`` characters of each, and uses their first ``SAMPLE_TOKENS`` ids.
     """
-    rows = docs.select(F.xxhash64(id_column).alias("h"), F.col(text_column).alias("t")).orderBy("h").limit(SAMPLE_DOCS).collect()
+    share = SAMPLE_DOCS / max(docs.count(), SAMPLE_DOCS)
+    chosen = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 31)) < int(share * (1 << 31)))
+    rows = chosen.select(F.substring(text_column, 1, SAMPLE_CHARS).alias("t")).limit(2 * SAMPLE_DOCS).collect()
     arrays = [np.append(i, np.uint32(end))[:SAMPLE_TOKENS].tobytes() for i in tokens.vocabulary(folder).encode(r["t"] for r in rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()

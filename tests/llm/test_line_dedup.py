@@ -50,6 +50,12 @@ def test_equal_rows_count_once(spark):
     assert [(r.doc_id, r.text) for r in made] == [(1, "b")] * 12 + [(2, "")]
 
 
+def test_columns_with_clashing_names(spark):
+    df = spark.createDataFrame([(k, "a\nb", 7, "x", "y") for k in range(3)], "doc_id long, text string, n_lines int, N_DROPPED string, row string")
+    made = line_dedup.apply_bitmaps(df, line_dedup.keep_bitmaps(df, least_docs=4))
+    assert sorted(tuple(r) for r in made.select("doc_id", "n_lines", "n_dropped", "row", "n_lines_", "n_dropped_").collect()) == [(k, 7, "x", "y", 2, 0) for k in range(3)]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.apply_bitmaps(df, line_dedup.keep_bitmaps(df)).collect() == []
