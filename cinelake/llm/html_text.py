@@ -2,9 +2,10 @@
 
 A page becomes a list of lines, one per block of text, with a gap of empty lines wherever
 markup that is not part of an article was removed: menus, sidebars, adverts, forms and the
-like. The text length summed over a sliding window of lines surges where an article begins
-and dives where it ends. Where a page has article elements, the fullest window tells whether
-they hold the text or only point to other pages; the lines between surge and dive are kept.
+like. Where a page has article elements, the fullest window of lines tells whether they hold
+the text or only point to other pages. Elsewhere the length of the text outside links, summed
+over a sliding window of lines, surges where the article begins and dives where it ends: menus
+that no markup names lie before and after.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "nof
 _ASIDE = _RAW | {"head", "nav", "aside", "footer", "form", "noscript", "template", "button", "select", "menu", "dialog", "svg", "object", "canvas"}
 #: Elements that browsers never show as text.
 _UNSEEN = _RAW | {"head", "template"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Words in a class, id or role that mark blocks around an article.
@@ -82,25 +84,33 @@ class _Beside:
     comments: bool = False
 
 
-def lines(page: str) -> tuple[list[str], list[int]]:
-    """The blocks of a page in order, with gaps of empty lines for what was removed, and whether each lies in an ``ARTICLE`` or ``MAIN`` element (else 0).
+def lines(page: str) -> tuple[list[str], list[int], list[int]]:
+    """The blocks of a page in order, with gaps of empty lines for what was removed.
+
+    With them, whether each lies in an ``ARTICLE`` or ``MAIN`` element (else 0), and the length of
+    its text outside links. A heading's text counts in full.
 
     An element that holds an article or main element is never removed, nor is one with nearly
     all of the page's text, unless its very tag says that it is no article. Readers' comments always go.
     """
     out: list[str] = []
     inside: list[int] = []
+    unlinked: list[int] = []
     block: list[str] = []
     within: list[_Beside] = []
     beside: list[_Beside] = []
     article, main, at = 0, 0, 0
+    heading, link, prose = False, False, 0
 
     def close() -> None:
+        nonlocal link, prose
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
         if text:
             out.append(text)
             inside.append(MAIN if main else ARTICLE if article else 0)
+            unlinked.append(prose)
+        link, prose = False, 0
 
     def leave(k: int) -> None:
         close()
@@ -114,6 +124,7 @@ def lines(page: str) -> tuple[list[str], list[int]]:
         closing, tag, attributes, text = piece.groups()
         if text is not None:
             block.append(text)
+            prose += 0 if link else len(text.strip())
             continue
         if tag is None:
             continue
@@ -139,6 +150,10 @@ def lines(page: str) -> tuple[list[str], list[int]]:
             if not within[same].depth:
                 leave(same)
                 continue
+        if tag == "a":
+            link = not closing and not heading and "href" in attributes.lower()
+        elif tag in _HEADINGS:
+            heading = not closing
         if tag == "br":
             block.append(" ")
         elif tag not in _INLINE:
@@ -175,14 +190,17 @@ def lines(page: str) -> tuple[list[str], list[int]]:
     removed = np.cumsum(change) > 0
     kept: list[str] = []
     own: list[int] = []
+    text_outside_links: list[int] = []
     for k in range(len(out) + 1):
         if k in gaps:
             kept += [""] * WINDOW
             own += [0] * WINDOW
+            text_outside_links += [0] * WINDOW
         if k < len(out) and not removed[k]:
             kept.append(out[k])
             own.append(inside[k])
-    return kept, own
+            text_outside_links.append(unlinked[k])
+    return kept, own, text_outside_links
 
 
 def main_text(page: str) -> str:
@@ -190,22 +208,36 @@ def main_text(page: str) -> str:
 
     The text of a main element is the article, and so is that of article elements, unless a
     single window outside them holds more than all of them together: then they are teasers,
-    and the text outside is the article. It reaches from the first surge of the window sums
-    to the last dive, and everything between that was not removed belongs to it.
+    and the text outside is the article. Outside such elements the article reaches from the
+    surge of the text outside links to its dive. Everything between that was not removed belongs to it.
     """
-    found, inside = lines(page)
+    found, inside, prose = lines(page)
     if any(inside):
-        outside = _windows(["" if own else text for text, own in zip(found, inside)]).max()
-        theirs = MAIN in inside or outside <= sum(len(text) for text, own in zip(found, inside) if own)
-        found = [text if bool(own) == theirs else "" for text, own in zip(found, inside)]
-    surges = np.flatnonzero(_windows(found))
-    return "\n".join(text for text in found[surges[0] : surges[-1] + WINDOW] if text) if len(surges) else ""
+        outside = _windows([0 if own else len(text) for text, own in zip(found, inside)]).max()
+        if MAIN in inside or outside <= sum(len(text) for text, own in zip(found, inside) if own):
+            return "\n".join(text for text, own in zip(found, inside) if text and own)
+    blocks = [(text, length) for text, own, length in zip(found, inside, prose) if text and not own]
+    start, end = _bounds([length for _, length in blocks])
+    return "\n".join(text for text, _ in blocks[start:end])
+
+
+def _bounds(prose: list[int]) -> tuple[int, int]:
+    """Where the article begins and ends among blocks with these lengths of text outside links.
+
+    Only a whole window of blocks that are nothing but links lies outside it, so a linked line
+    next to the text stays. A page of links alone is kept whole.
+    """
+    full = np.flatnonzero(_windows(prose))
+    if not len(full):
+        return 0, len(prose)
+    surge, dive = int(full[0]), int(full[-1])
+    return surge + WINDOW - 1 if surge else 0, dive + 1 if dive + WINDOW < len(prose) else len(prose)
 
 
-def _windows(found: list[str]) -> np.ndarray:
-    """The length of the text in the ``WINDOW`` lines that begin at each line."""
-    total = np.concatenate([[0], np.cumsum([len(text) for text in found], dtype=np.int64)])
-    return total[np.minimum(np.arange(len(found)) + WINDOW, len(found))] - total[:-1]
+def _windows(lengths: list[int]) -> np.ndarray:
+    """The sum of the ``WINDOW`` lengths that begin at each line."""
+    total = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return total[np.minimum(np.arange(len(lengths)) + WINDOW, len(lengths))] - total[:-1]
 
 
 def extract(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -40,6 +40,13 @@ PAGES = [
     ('<div class="article-header"><h1>Title</h1></div><p>Text of it</p><div class="page-footer">Imprint</div>', "Title\nText of it"),
     # An article element may be a teaser for another page.
     ("<div><p>" + "The main text is long. " * 9 + "</p><p>More</p></div><article><p>Read on</p></article>", ("The main text is long. " * 9).strip() + "\nMore"),
+    # Lists of links before and after the text are menus, even if no markup says so; links among the text are not.
+    (
+        "<ul>" + "<li><a href=/x>Menu</a>" * 4 + "</ul><h1><a href=/>Title</a></h1><p>Text</p>" + "<p><a href=/y>Source</a></p>" * 4 + "<p>End</p>" + "<div><a href=/z>About</a></div>" * 3,
+        "Title\nText\n" + "Source\n" * 4 + "End",
+    ),
+    ("<p><a href=/x>One</a></p><p>Text</p><p><a href=/y>Two</a></p><p><a href=/y>Three</a></p>", "One\nText\nTwo\nThree"),
+    ("<p><a href=/x>One</a></p>" * 4, "One\nOne\nOne\nOne"),
     # Quotes count only after an equals sign, as in browsers.
     ('<p class="a"">One</p><p title=don\'t>Two</p><p>It\'s "three"</p>', 'One\nTwo\nIt\'s "three"'),
     ('<p title="a > b">One</p><p "x">Two</p><p title = \'"\'>Three</p>', "One\nTwo\nThree"),
