@@ -66,3 +66,13 @@ def test_feeds(spark, sf001):
     for endpoint, table in (("/genres", "genre_feed"), ("/movies", "movie_feed"), ("/ratings", "rating_feed")):
         rows += [(endpoint, r["seq"], r["body"]) for r in spark.read.parquet(f"{sf001}/{table}.parquet").select("seq", "body").collect()]
     assert sorted(map(tuple, queries.type_drift(spark, sf001).collect())) == by_hand(rows)
+
+
+def test_only_nested_values_are_stored(spark, monkeypatch):
+    stored = []
+    keep = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: stored.append(keep(df, *a)) or stored[-1])
+    rows = [("/r", i, '{"a": 1, "b": "[{"}' if i % 2 else '{"a": "x", "b": [2]}') for i in range(6)]
+    found = drift.type_drift(drift.value_kinds(spark.createDataFrame(rows, "endpoint string, seq long, body string"))).collect()
+    assert sorted(map(tuple, found)) == by_hand(rows)
+    assert sum(df.count() for df in stored) == 3
