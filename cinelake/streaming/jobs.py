@@ -32,6 +32,7 @@ from cinelake.plans import ingest, star
 from cinelake.plans.records import CONTRACTS, MOVIE, RATING
 from cinelake.sinks import files
 from cinelake.sinks import lake as L
+from cinelake.sources.tables import spread
 from cinelake.streaming.feeds import FILES_PER_BATCH, ChangeLog, read_feed_stream, run_to_end
 
 STATS_SCHEMA = T.StructType(
@@ -44,10 +45,9 @@ STATS_SCHEMA = T.StructType(
 )
 
 
-def _quarantine(spark: SparkSession, checked: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch's invalid records once: the batch's folder is replaced on a replay."""
-    bad = ingest.quarantine_lines(checked.filter(~F.col("valid")))
-    bad.select("line").write.mode("overwrite").option("compression", "gzip").text(f"{folder}/batch={batch_id:012d}")
+def _write_lines(lines: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's lines once: the batch's folder is replaced on a replay."""
+    lines.select("line").write.mode("overwrite").option("compression", "gzip").text(f"{folder}/batch={batch_id:012d}")
 
 
 def land_stream(spark: SparkSession, feed_path: str, contract: Contract, bronze: str, quarantine: str, state: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -58,19 +58,19 @@ def land_stream(spark: SparkSession, feed_path: str, contract: Contract, bronze:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = star.validated(batch, contract).persist()
+        # Only the finished lines are kept between the writes, in parts that do not grow with the batch.
+        lines = ingest.layer_lines(star.validated(spread(batch), contract), contract).persist()
         try:
-            lines = ingest.bronze_lines(star.valid_rows(checked))
-            lines.select("line").write.mode("overwrite").option("compression", "gzip").text(f"{bronze}/batch={batch_id:012d}")
-            _quarantine(spark, checked, quarantine, batch_id)
-            agg = checked.agg(
+            _write_lines(lines.filter("valid"), bronze, batch_id)
+            _write_lines(lines.filter("not valid"), quarantine, batch_id)
+            agg = lines.agg(
                 F.count_if("valid").alias("records_valid"),
                 F.count_if(~F.col("valid")).alias("records_invalid"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("unexpected")))).alias("unexpected_fields"),
             )
             agg.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").json(f"{state}/_stats/batch={batch_id:012d}")
         finally:
-            checked.unpersist()
+            lines.unpersist()
 
     run_to_end(read_feed_stream(spark, feed_path, files_per_batch), handle, f"{state}/_checkpoint")
 
@@ -176,7 +176,8 @@ def _quarantine_stream(spark: SparkSession, feed_path: str, contract, root: str,
     """Quarantine the invalid records of a feed stream, one folder per micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(spark, star.validated(batch, contract), f"{root}/quarantine", batch_id)
+        bad = star.validated(spread(batch), contract).filter(~F.col("valid"))
+        _write_lines(ingest.quarantine_lines(bad), f"{root}/quarantine", batch_id)
 
     run_to_end(read_feed_stream(spark, feed_path, files_per_batch), handle, f"{root}/_checkpoint_quarantine")
 
