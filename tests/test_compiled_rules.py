@@ -13,6 +13,7 @@ def test_long_rules_are_not_fused_into_a_method_the_jvm_leaves_interpreted(spark
 
 
 def test_only_objects_are_records_whatever_surrounds_them(spark):
+    # Made up for this test, broken ones included.
     genre = '{"id": 1, "name": "Drama"}'
     texts = {f" \n\t\r{genre} ": True, genre: True, '"{"': False, f"[{genre}]": False, f"{genre},1": False, f"{genre} {genre}": False, "": False, "null": False}
     found = validate(spark.createDataFrame([(t,) for t in texts], "body string"), GENRE).collect()

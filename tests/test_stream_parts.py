@@ -9,6 +9,7 @@ from cinelake.streaming import jobs
 
 
 def test_a_batch_that_is_one_file_lands_in_several_parts(spark, tmp_path):
+    # Ratings made up for this test; the last record is broken on purpose.
     at = dt.datetime(2020, 1, 1)
     bodies = [f'{{"user_id": {i + 1}, "movie_id": 1, "rating": 3.5, "timestamp": 1000}}' for i in range(400)]
     feed = spark.createDataFrame([(i, at, b) for i, b in enumerate([*bodies, "{"])], "seq bigint, fetched_at timestamp, body string")
