@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cinelake.sinks import files
@@ -37,14 +37,16 @@ class ChangeLog:
 
     A replayed batch rewrites only its own folder, so each change is kept
     once.  Readers take, per key, the row of the newest batch that touched
-    it (merge on read), so no batch ever rewrites the whole table.
+    it, or the first by ``order`` if given (merge on read), so no batch ever
+    rewrites the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str], order: list[Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
+        self.order = order or []
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
@@ -58,7 +60,7 @@ class ChangeLog:
         return info["path"], int(info["upto"])
 
     def current(self) -> DataFrame:
-        """Per key, the row of the newest batch that changed it (a compacted base counts as its last batch)."""
+        """Per key, the first row by the log's order, then of the newest batch (a compacted base counts as its last batch)."""
         from pyspark.sql import functions as F
 
         from cinelake.operators import refine
@@ -75,7 +77,7 @@ class ChangeLog:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        newest = refine.first_per_key(changes, self.key, [F.col("batch").desc()])
+        newest = refine.first_per_key(changes, self.key, [*self.order, F.col("batch").desc()])
         return newest.select(*[f.name for f in self.schema.fields])
 
     def compact(self) -> int:

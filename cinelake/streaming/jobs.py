@@ -10,9 +10,10 @@ batch split:
 * movie dimension: the valid record with the smallest ``seq`` per id wins;
 * rating fact: per (user, movie), the latest time, then the highest rating.
 
-The dimension and the fact are streaming aggregations whose state store
-holds the winning row per key; each micro-batch appends only the keys it
-changed to a change log, which readers resolve by newest batch.
+The dimension is a streaming aggregation whose state store holds the winning
+row per key; each micro-batch appends only the keys it changed to a change
+log, which readers resolve by newest batch. The fact needs no state: each
+micro-batch appends its own best row per key, and readers take the best of them.
 """
 
 from __future__ import annotations
@@ -223,23 +224,28 @@ def streamed_bridge(spark: SparkSession, root: str) -> DataFrame:
 def fact_rating_stream(spark: SparkSession, feed_path: str, movies: DataFrame, root: str, files_per_batch: int = FILES_PER_BATCH) -> ChangeLog:
     """Keep the rating fact current from the rating feed read as a stream, against ``movies`` (this run's dimension).
 
-    Valid ratings of known movies (a stream-static semi join) feed a
-    streaming aggregation that keeps, per (user, movie), the maximum of
-    (time, rating): the latest time, then the highest rating, whatever the
-    arrival order or batch split.  Each micro-batch appends the keys it
-    touched to a change log.
+    Each record is judged once. Invalid ones go to quarantine; of the valid ratings of known
+    movies, each micro-batch appends the best one per (user, movie) to a change log. Readers take
+    the best of all batches: the latest time, then the highest rating, whatever the arrival
+    order or batch split. So no rating is held in memory between batches.
     """
-    _quarantine_stream(spark, feed_path, RATING, root, files_per_batch)
-    valid = star.valid_rows(star.validated(read_feed_stream(spark, feed_path, files_per_batch), RATING))
-    known = refine.keep_known(valid, movies.select("id").distinct(), "movie_id", "id")
-    best = known.groupBy("user_id", "movie_id").agg(F.max(F.struct("timestamp", "rating")).alias("_kept"))
-    rows = best.select("user_id", "movie_id", F.col("_kept.rating").alias("rating"), F.col("_kept.timestamp").alias("timestamp"))
-    log = ChangeLog(spark, f"{root}/fact_rating", star.FACT_RATING, ["user_id", "movie_id"])
+    newest_first = [F.col("timestamp").desc(), F.col("rating").desc()]
+    log = ChangeLog(spark, f"{root}/fact_rating", star.FACT_RATING, ["user_id", "movie_id"], newest_first)
+    known_ids = movies.select("id").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        checked = star.validated(spread(batch), RATING)
+        # Valid records need only their fields from here on, invalid ones only their line.
+        judged = checked.select("valid", "record.*", F.when(~F.col("valid"), ingest.quarantine_line()).alias("line")).persist()
+        try:
+            _write_lines(judged.filter("not valid"), f"{root}/quarantine", batch_id)
+            known = refine.keep_known(judged.filter("valid"), known_ids, "movie_id", "id")
+            best = known.groupBy("user_id", "movie_id").agg(F.max(F.struct("timestamp", "rating")).alias("_kept"))
+            log.append(best.select("user_id", "movie_id", "_kept.rating", "_kept.timestamp", F.lit(batch_id).cast("bigint").alias("batch")), batch_id)
+        finally:
+            judged.unpersist()
 
-    run_to_end(rows, handle, f"{root}/_checkpoint", output_mode="update")
+    run_to_end(read_feed_stream(spark, feed_path, files_per_batch), handle, f"{root}/_checkpoint")
     return log
 
 

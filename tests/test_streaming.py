@@ -104,3 +104,20 @@ def test_fact_stream_resumes_after_a_stop_with_new_files(spark, tiny, tmp_path):
 
     batch_fact = star.fact_rating(star.valid_rows(star.validated(spark.read.parquet(ratings_src), RATING)), batch_dim)
     assert _rows(fact.current()) == _rows(batch_fact)
+
+
+def test_fact_stream_keeps_the_newest_rating_without_state_between_batches(spark, tmp_path):
+    # Ratings made up for this test: the second batch brings an older one, a higher one of equal time and a broken one.
+    def body(user, rating, time):
+        return f'{{"user_id": {user}, "movie_id": 7, "rating": {rating}, "timestamp": {time}}}'
+
+    batches = [[body(1, 2.0, 2000), body(2, 3.0, 1000)], [body(1, 5.0, 1000), body(2, 4.0, 1000), body(3, 9.0, 1000)]]
+    for i, bodies in enumerate(batches):
+        rows = spark.createDataFrame([(10 * i + n, b) for n, b in enumerate(bodies)], "seq bigint, body string")
+        rows.withColumn("fetched_at", F.current_timestamp()).coalesce(1).write.parquet(str(tmp_path / "feed" / f"part={i}"))
+    root = tmp_path / "fact"
+    fact = jobs.fact_rating_stream(spark, f"{tmp_path}/feed/*", spark.createDataFrame([(7,)], "id int"), str(root), files_per_batch=1)
+    assert [(r["user_id"], float(r["rating"])) for r in fact.current().orderBy("user_id").collect()] == [(1, 2.0), (2, 4.0)]
+    assert len(list((root / "fact_rating").glob("batch=*"))) == 2
+    assert spark.read.text(str(root / "quarantine")).count() == 1
+    assert not (root / "_checkpoint" / "state").exists()
